@@ -33,6 +33,11 @@ def _valid() -> Column:
     )
 
 
+def valid_review_rows(reviews: DataFrame) -> DataFrame:
+    """Rows of valid pairs with all their columns (header-equal and incomplete rows dropped)."""
+    return reviews.where(_valid())
+
+
 def read_review_pairs(reviews: DataFrame, keep_times: bool = False) -> DataFrame:
     """Valid (user_id, business_id) pairs; header rows and incomplete rows dropped, repeats kept."""
     cols = ["user_id", "business_id"] + (["review_ts", "ingested_ts"] if keep_times else [])
@@ -70,6 +75,7 @@ def read_pair_csv_folder(spark, path: str, header=HEADER) -> DataFrame:
     df = (
         spark.read.schema(schema)
         .option("header", "false")
+        .option("recursiveFileLookup", "true")
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .option("mode", "PERMISSIVE")

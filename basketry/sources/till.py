@@ -168,9 +168,7 @@ def read_till_export_tree(spark, root: str) -> DataFrame:
     path relative to ``root``.
     """
     files = (
-        spark.read.option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
-        .text(root)
+        spark.read.text(root, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
     root_marker = "/" + root.strip("/").split("/")[-1] + "/"
