@@ -17,10 +17,14 @@ Here both passes run in one level-wise loop:
   frequent itemset has a candidate prefix, so no candidate is missed.
 
 With one chunk and the threshold equal to the support, the candidates are
-exactly the frequent itemsets (plain Apriori).  Items not frequent on their
-own are removed from the baskets before pairs are formed, the candidate
-table is broadcast only when its exact row count is under a byte bound, and
-each level is checkpointed to the shared work folder to cut lineage.
+exactly the frequent itemsets (plain Apriori).  Pruning keeps the rows few:
+items that are not candidates on their own are removed from the baskets
+before pairs are formed, and from level 2 on each occurrence keeps in
+``rest`` only the items that form a candidate pair with its last item (any
+candidate ``P + {y}`` contains the pair ``{last(P), y}``, which is then a
+candidate too, in every chunk).  Candidate and successor tables are
+broadcast only when their exact row count is under a byte bound, and each
+level is checkpointed to the shared work folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -200,10 +204,22 @@ def mine_chunked(
         levels.append(level)
         if max_size is not None and k >= max_size:
             break
+        if k == 2:
+            successors = checkpoint(
+                level.groupBy(F.col("itemset")[0].alias("_last"))
+                .agg(F.sort_array(F.collect_list(F.col("itemset")[1])).alias("_next"))
+            )
+            pair_rows = n_level
         keep = _broadcast_if_small(level.select("itemset"), n_level, k, broadcast_bytes)
-        rows = checkpoint(ext.where(F.size("rest") > 0).join(keep, "itemset", "left_semi"))
-        if rows.isEmpty():
-            break
+        nxt = _broadcast_if_small(successors, pair_rows, 2, broadcast_bytes)
+        rows = checkpoint(
+            ext.where(F.size("rest") > 0)
+            .join(keep, "itemset", "left_semi")
+            .withColumn("_last", F.element_at("itemset", -1))
+            .join(nxt, "_last")
+            .select("chunk", "itemset", F.array_intersect("rest", "_next").alias("rest"))
+            .where(F.size("rest") > 0)
+        )
     return MiningResult(_union(levels), dict(thresholds), chunk_ids, support, total_baskets)
 
 

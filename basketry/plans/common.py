@@ -14,6 +14,10 @@ from basketry.sources import reviews as review_src
 from basketry.sources import till as till_src
 
 DEFAULT_THRESHOLD = 4
+# Smallest default support, in baskets.  A share of a small table would make
+# any chance co-occurrence "frequent" and push the chunk thresholds of the
+# partitioned method down to 1, where every subset of a basket is a candidate.
+MIN_SUPPORT = 20
 
 
 def support_from_share(n_baskets: int, share) -> int:
@@ -39,6 +43,11 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def default_support(n_baskets: int, share, floor: int = MIN_SUPPORT) -> int:
+    """Support used when none is given: ``max(floor, ceil(share * N))``."""
+    return max(int(floor), support_from_share(n_baskets, share))
+
+
 def till_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "till_lines"))
 

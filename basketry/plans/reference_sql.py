@@ -6,7 +6,8 @@ independent statement of each result: till lines are split with a regular
 expression instead of a CSV parser, and itemsets are enumerated with a
 recursive CTE over basket occurrences.  Defaults match the jobs: size
 threshold 4, support 1% of daily baskets (5 chunks), 2% of user baskets and
-15% of business baskets (2 chunks).
+15% of business baskets (2 chunks), 10% of customer baskets, never below 20
+baskets; relative support uses exactly 5% of the daily baskets.
 """
 
 from __future__ import annotations
@@ -65,11 +66,11 @@ business_b AS (SELECT business_id AS basket_id, list_sort(list_distinct(list(use
 """
 
 
-def _frequent(baskets: str, share: str) -> str:
+def _frequent(baskets: str, share: str, floor: int = 20) -> str:
     """CTEs ``n_b``, ``sup``, ``occ`` and ``freq`` for whole-table mining of ``baskets``."""
     return f"""
 n_b AS (SELECT count(*) AS n FROM {baskets}),
-sup AS (SELECT greatest(1, CAST(ceil(n * CAST('{share}' AS DECIMAL(18, 6))) AS BIGINT)) AS s FROM n_b),
+sup AS (SELECT greatest({floor}, CAST(ceil(n * CAST('{share}' AS DECIMAL(18, 6))) AS BIGINT)) AS s FROM n_b),
 occ(basket_id, itemset, rest) AS (
   SELECT basket_id, [items[i]], items[i + 1:] FROM {baskets}, range(1, len(items) + 1) r(i)
   UNION ALL
@@ -84,11 +85,11 @@ freq AS (
 """
 
 
-def _son(baskets: str, share: str, chunks: int) -> str:
+def _son(baskets: str, share: str, chunks: int, floor: int = 20) -> str:
     """CTEs for partitioned mining: ``thr`` per chunk, ``cocc`` occurrences, ``cand`` candidates."""
     return f"""
 n_b AS (SELECT count(*) AS n FROM {baskets}),
-sup AS (SELECT greatest(1, CAST(ceil(n * CAST('{share}' AS DECIMAL(18, 6))) AS BIGINT)) AS s FROM n_b),
+sup AS (SELECT greatest({floor}, CAST(ceil(n * CAST('{share}' AS DECIMAL(18, 6))) AS BIGINT)) AS s FROM n_b),
 chunked AS (
   SELECT basket_id, items, CAST(('0x' || substr(md5(basket_id), 1, 8))::UBIGINT % {chunks} AS BIGINT) AS chunk
   FROM {baskets}
@@ -201,7 +202,7 @@ RANKED_FREQUENT_ITEMSETS = _with(PARSED_TILL_LINES, _frequent("daily", "0.01"))
 SELECT row_number() OVER (ORDER BY size, itemset) AS rank, array_to_string(itemset, ',') AS itemset, size, support
 FROM freq"""
 
-FREQUENT_PRODUCTS_RELATIVE_SUPPORT = _with(PARSED_TILL_LINES, _frequent("daily", "0.01")) + """
+FREQUENT_PRODUCTS_RELATIVE_SUPPORT = _with(PARSED_TILL_LINES, _frequent("daily", "0.05", floor=1)) + """
 SELECT array_to_string(itemset, ',') AS itemset, size, support, support / (SELECT n FROM n_b) AS share FROM freq"""
 
 MAXIMAL_FREQUENT_ITEMSETS = _with(PARSED_TILL_LINES, _frequent("daily", "0.01")) + """

@@ -22,7 +22,7 @@ from basketry.operators.mining import (
     son_mine,
 )
 from basketry.plans import common
-from basketry.plans.common import DEFAULT_THRESHOLD, support_from_share
+from basketry.plans.common import DEFAULT_THRESHOLD, default_support, support_from_share
 from basketry.plans.report import read_itemset_table, report_lines, write_itemset_table, write_report_text
 from basketry.session import JobRun, checkpoint, read_table
 from basketry.sources import till as till_src
@@ -36,7 +36,7 @@ def _support(baskets: DataFrame, support, min_share) -> tuple[int, int]:
     if support is not None:
         check_support(support)
         return int(support), n
-    return support_from_share(n, min_share), n
+    return default_support(n, min_share), n
 
 
 def _text(df: DataFrame, *cols) -> DataFrame:
@@ -255,9 +255,9 @@ def ranked_frequent_itemsets(spark: SparkSession, sf_dir: str, **kw) -> DataFram
 
 
 def frequent_products_relative_support(
-    spark: SparkSession, sf_dir: str, threshold: int = DEFAULT_THRESHOLD, fraction: float = DEFAULT_SHARE
+    spark: SparkSession, sf_dir: str, threshold: int = DEFAULT_THRESHOLD, fraction: float = 0.05
 ) -> DataFrame:
-    """Frequent product sets at support ``ceil(fraction * N)``, with share = support / N."""
+    """Frequent product sets at support exactly ``ceil(fraction * N)``, with share = support / N."""
     baskets = checkpoint(common.daily_baskets(spark, sf_dir, threshold))
     n = baskets.count()
     s = support_from_share(n, fraction)
@@ -319,7 +319,8 @@ def frequent_products_by_month(
 
     Months play the role of chunks with the full support as each one's
     threshold, so all months are mined in the same level-wise pass.  By
-    default the support is ``min_share`` of the average month's baskets.
+    default the support is ``min_share`` of the average month's baskets, at
+    least :data:`~basketry.plans.common.MIN_SUPPORT`.
     """
     from basketry.functions.columns import key_month
     from basketry.operators.mining import mine_chunked
@@ -334,7 +335,7 @@ def frequent_products_by_month(
         s = int(support)
     else:
         n = baskets.count()
-        s = support_from_share(-(-n // max(len(months), 1)), min_share)
+        s = default_support(-(-n // max(len(months), 1)), min_share)
     index = spark.createDataFrame(list(enumerate(months)), "chunk bigint, month string")
     with_chunk = baskets.join(F.broadcast(index), "month")
     result = mine_chunked(with_chunk, {i: s for i in range(len(months))}, s)

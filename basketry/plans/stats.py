@@ -16,7 +16,7 @@ from basketry.functions.columns import calendar_day, chunk_of, day_customer_key,
 from basketry.operators import baskets as bops
 from basketry.operators.mining import MiningBudgetExceeded, chunk_sizes, check_support, mine_chunked, scaled_thresholds
 from basketry.plans import common
-from basketry.plans.common import DEFAULT_THRESHOLD, support_from_share
+from basketry.plans.common import DEFAULT_THRESHOLD, default_support, support_from_share
 from basketry.session import checkpoint, read_table
 
 # Default budget of item-pair occurrences a mining run may generate per chunk.
@@ -166,7 +166,7 @@ def mining_size_estimate(
     """
     baskets = checkpoint(common.daily_baskets(spark, sf_dir, threshold))
     n = baskets.count()
-    s = int(support) if support is not None else support_from_share(n, min_share)
+    s = int(support) if support is not None else default_support(n, min_share)
     check_support(s)
     sizes = chunk_sizes(baskets, chunks)
     thr = scaled_thresholds(sizes, s)
