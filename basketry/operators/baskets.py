@@ -32,19 +32,16 @@ def rows_per_basket(pairs: DataFrame, key: str = "basket_id", item: str = "item"
 def qualify_baskets(pairs: DataFrame, threshold: int, key: str = "basket_id") -> DataFrame:
     """Pairs of keys holding more than ``threshold`` raw rows (strict, repeats counted).
 
-    A window count over the key keeps this to one shuffle; Spark plans it as
-    a single exchange by the key, the same one a later grouping reuses.
+    Rows are counted per key with map-side partial counts, and pairs are
+    kept with a semi join on the qualifying keys.  Unlike a window over the
+    key, no task has to hold all rows of one key; a key holding a large
+    share of the rows is split by adaptive skew-join handling.
     """
-    from pyspark.sql import Window
-
     if threshold < 0:
         raise ValueError("threshold must be >= 0")
-    w = Window.partitionBy(key)
-    return (
-        pairs.withColumn("_n_rows", F.count(F.lit(1)).over(w))
-        .where(F.col("_n_rows") > threshold)
-        .drop("_n_rows")
-    )
+    counts = pairs.groupBy(key).agg(F.count(F.lit(1)).alias("_n_rows"))
+    keep = counts.where(F.col("_n_rows") > threshold).select(key)
+    return pairs.join(keep, key, "left_semi")
 
 
 def qualifying_baskets(pairs: DataFrame, threshold: int, key: str = "basket_id", item: str = "item") -> DataFrame:

@@ -163,13 +163,15 @@ def mine_chunked(
     if n_level == 0 or max_size == 1:
         return MiningResult(_union(levels), dict(thresholds), chunk_ids, support, total_baskets)
 
-    # Keep only candidate items in each basket, then form the first occurrence rows.
-    single = level.select(F.col("itemset")[0].alias("item"))
+    # Candidate items get integer codes in binary string order, so sorting codes
+    # sorts items; baskets keep only candidate items, as sorted code arrays.
+    codes = _item_codes(level)
+    n_items = n_level
     filtered = (
         b.select(key, "chunk", F.explode("items").alias("item"))
-        .join(_broadcast_if_small(single, n_level, 1, broadcast_bytes), "item", "left_semi")
+        .join(_broadcast_if_small(codes, n_level, 1, broadcast_bytes), "item")
         .groupBy(key, "chunk")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .agg(F.sort_array(F.collect_list("code")).alias("items"))
         .where(F.size("items") >= 2)
     )
     rows = checkpoint(
@@ -179,6 +181,7 @@ def mine_chunked(
             F.slice("items", F.col("pos") + 2, F.size("items") - F.col("pos") - 1).alias("rest"),
         ).where(F.size("rest") > 0)
     )
+    coded_levels = []
 
     k = 1
     while max_size is None or k < max_size:
@@ -201,7 +204,7 @@ def mine_chunked(
         n_level = level.count()
         if n_level == 0:
             break
-        levels.append(level)
+        coded_levels.append(level)
         if max_size is not None and k >= max_size:
             break
         if k == 2:
@@ -220,6 +223,8 @@ def mine_chunked(
             .select("chunk", "itemset", F.array_intersect("rest", "_next").alias("rest"))
             .where(F.size("rest") > 0)
         )
+    if coded_levels:
+        levels.append(checkpoint(_decode(_union(coded_levels), codes, n_items, broadcast_bytes)))
     return MiningResult(_union(levels), dict(thresholds), chunk_ids, support, total_baskets)
 
 
@@ -227,6 +232,26 @@ def _union(levels) -> DataFrame:
     return reduce(DataFrame.unionByName, levels)
 
 
+def _item_codes(singletons: DataFrame) -> DataFrame:
+    """Dense integer codes of the candidate items, increasing in binary string order."""
+    from basketry.operators.itemsets import rank_itemsets
+
+    ranked = rank_itemsets(singletons.select("itemset", "size"))
+    return checkpoint(ranked.select(F.col("itemset")[0].alias("item"), (F.col("rank") - 1).cast("int").alias("code")))
+
+
+def _decode(coded: DataFrame, codes: DataFrame, n_codes: int, broadcast_bytes: int) -> DataFrame:
+    """Itemsets of integer codes back to items, keeping their order."""
+    exploded = coded.select("itemset", "size", "support", "local", F.posexplode("itemset").alias("pos", "code"))
+    joined = exploded.join(_broadcast_if_small(codes, n_codes, 1, broadcast_bytes), "code")
+    return joined.groupBy("itemset").agg(
+        F.first("size").alias("size"),
+        F.first("support").alias("support"),
+        F.first("local").alias("local"),
+        F.sort_array(F.collect_list(F.struct("pos", "item"))).alias("_items"),
+    ).select(F.transform("_items", lambda x: x["item"]).alias("itemset"), "size", "support", "local")
+
+
 def chunk_sizes(baskets: DataFrame, chunks: int, key: str = "basket_id") -> dict:
     """Baskets per chunk, for chunks holding at least one basket (at most ``chunks`` rows)."""
     if chunks < 1:

@@ -6,7 +6,7 @@ independent statement of each result: till lines are split with a regular
 expression instead of a CSV parser, and itemsets are enumerated with a
 recursive CTE over basket occurrences.  Defaults match the jobs: size
 threshold 4, support 1% of daily baskets (5 chunks), 2% of user baskets and
-15% of business baskets (2 chunks), 10% of customer baskets, never below 20
+15% of business baskets (2 chunks), 20% of customer baskets, never below 20
 baskets; relative support uses exactly 5% of the daily baskets.
 """
 
@@ -191,7 +191,7 @@ CUSTOMER_BASKETS = """
 customer_b AS (SELECT customer AS basket_id, list_sort(list_distinct(list(item))) AS items FROM pairs GROUP BY customer)
 """
 
-FREQUENT_CUSTOMER_PRODUCTS = _with(PARSED_TILL_LINES, CUSTOMER_BASKETS, _frequent("customer_b", "0.1")) + """
+FREQUENT_CUSTOMER_PRODUCTS = _with(PARSED_TILL_LINES, CUSTOMER_BASKETS, _frequent("customer_b", "0.2")) + """
 SELECT array_to_string(itemset, ',') AS itemset, size, support FROM freq"""
 
 FREQUENT_ITEMSET_LEVELS = _with(PARSED_TILL_LINES, _frequent("daily", "0.01")) + """
@@ -426,3 +426,62 @@ BY_QUERY = {
     "prune_extended_watch_sets": PRUNE_EXTENDED_WATCH_SETS,
     "users_holding_business_set": USERS_HOLDING_BUSINESS_SET,
 }
+
+
+def _report(candidates: str, frequent: str) -> str:
+    """Report rows ``(line_no, line)`` from CTEs of candidate and frequent itemsets with ``size``."""
+    fmt = "'(''' || array_to_string(itemset, ''', ''') || ''')'"
+    return f""",
+cand_lines AS (SELECT size, string_agg({fmt}, ',' ORDER BY itemset) AS line FROM {candidates} GROUP BY size),
+freq_lines AS (SELECT size, string_agg({fmt}, ',' ORDER BY itemset) AS line FROM {frequent} GROUP BY size),
+cl AS (SELECT row_number() OVER (ORDER BY size) AS r, line FROM cand_lines),
+fl AS (SELECT row_number() OVER (ORDER BY size) AS r, line FROM freq_lines),
+nc AS (SELECT count(*) AS n FROM cl),
+nf AS (SELECT count(*) AS n FROM fl)
+SELECT 1 AS line_no, 'Candidates:' AS line
+UNION ALL SELECT 2 * r, line FROM cl
+UNION ALL SELECT 2 * r + 1, '' FROM cl
+UNION ALL SELECT 2 + 2 * (SELECT n FROM nc), 'Frequent Itemsets:'
+UNION ALL SELECT 2 * (SELECT n FROM nc) + 2 * r + 1, line FROM fl
+UNION ALL SELECT 2 * (SELECT n FROM nc) + 2 * r + 2, '' FROM fl WHERE r < (SELECT n FROM nf)
+UNION ALL SELECT 3 + 2 * (SELECT n FROM nc), '' WHERE (SELECT n FROM nf) = 0"""
+
+
+_FREQ_CAND = """,
+freq_cand AS (SELECT itemset, size FROM cand WHERE support >= (SELECT s FROM sup))"""
+
+BUSINESS_SET_REPORT = _with(VALID_REVIEWS, _son("user_b", "0.02", 2)) + _FREQ_CAND + _report("cand", "freq_cand")
+USER_SET_REPORT = _with(VALID_REVIEWS, _son("business_b", "0.15", 2)) + _FREQ_CAND + _report("cand", "freq_cand")
+DAILY_PRODUCT_REPORT = _with(PARSED_TILL_LINES, _son("daily", "0.01", 5)) + _FREQ_CAND + _report("cand", "freq_cand")
+
+FREQUENT_PRODUCTS_BY_MONTH = _with(PARSED_TILL_LINES) + """,
+monthly AS (
+  SELECT basket_id, items,
+    strftime(try_strptime(printf('%04d-%02d-%02d', 2000 + try_cast(p[3] AS INTEGER), try_cast(p[1] AS INTEGER),
+      try_cast(p[2] AS INTEGER)), '%Y-%m-%d'), '%Y-%m') AS month
+  FROM (SELECT basket_id, items, string_split(split_part(basket_id, '-', 1), '/') AS p FROM daily)
+  WHERE regexp_full_match(p[3], '[0-9]{1,2}') AND try_cast(p[1] AS INTEGER) BETWEEN 1 AND 12
+    AND try_cast(p[2] AS INTEGER) BETWEEN 1 AND 31
+),
+mb AS (SELECT * FROM monthly WHERE month IS NOT NULL),
+sup AS (
+  SELECT greatest(20, CAST(ceil(((SELECT count(*) FROM mb) + count(DISTINCT month) - 1) // count(DISTINCT month)
+    * CAST('0.01' AS DECIMAL(18, 6))) AS BIGINT)) AS s FROM mb
+),
+mocc(month, itemset, rest) AS (
+  SELECT month, [items[i]], items[i + 1:] FROM mb, range(1, len(items) + 1) r(i)
+  UNION ALL
+  SELECT o.month, list_append(o.itemset, o.rest[j]), o.rest[j + 1:]
+  FROM mocc o, range(1, len(o.rest) + 1) r(j)
+  WHERE (o.month, o.itemset) IN (
+    SELECT (month, itemset) FROM mocc GROUP BY month, itemset HAVING count(*) >= (SELECT s FROM sup))
+)
+SELECT month, array_to_string(itemset, ',') AS itemset, len(itemset) AS size, count(*) AS support
+FROM mocc GROUP BY month, itemset HAVING count(*) >= (SELECT s FROM sup)"""
+
+BY_QUERY.update({
+    "business_set_report": BUSINESS_SET_REPORT,
+    "user_set_report": USER_SET_REPORT,
+    "daily_product_report": DAILY_PRODUCT_REPORT,
+    "frequent_products_by_month": FREQUENT_PRODUCTS_BY_MONTH,
+})

@@ -112,17 +112,14 @@ def daily_basket_threshold_profile(spark: SparkSession, sf_dir: str, max_thresho
     count, items by the largest row count of a basket holding them), then
     joined to the list of thresholds, so no step grows with the thresholds.
     """
-    from pyspark.sql import Window
-
-    pairs = common.cleaned_pairs(spark, sf_dir)
-    per_basket = pairs.withColumn("n_rows", F.count(F.lit(1)).over(Window.partitionBy("basket_id")))
-    per_basket = checkpoint(per_basket.select("basket_id", "item", "n_rows"))
-    basket_hist = (
-        per_basket.groupBy("basket_id").agg(F.first("n_rows").alias("n_rows"))
-        .groupBy("n_rows").agg(F.count(F.lit(1)).alias("nb"))
-    )
-    item_hist = per_basket.groupBy("item").agg(F.max("n_rows").alias("m")).groupBy("m").agg(
-        F.count(F.lit(1)).alias("ni")
+    pairs = checkpoint(common.cleaned_pairs(spark, sf_dir).select("basket_id", "item"))
+    per_basket = checkpoint(pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_rows")))
+    basket_hist = per_basket.groupBy("n_rows").agg(F.count(F.lit(1)).alias("nb"))
+    item_hist = (
+        pairs.groupBy("basket_id", "item").agg(F.count(F.lit(1)).alias("_c"))
+        .join(per_basket, "basket_id")
+        .groupBy("item").agg(F.max("n_rows").alias("m"))
+        .groupBy("m").agg(F.count(F.lit(1)).alias("ni"))
     )
     thresholds = spark.range(0, max_threshold + 1).select(F.col("id").alias("threshold"))
     b = thresholds.join(F.broadcast(basket_hist), F.col("n_rows") > F.col("threshold"), "left").groupBy(
@@ -302,7 +299,7 @@ def labeled_frequent_products(spark: SparkSession, sf_dir: str, **kw) -> DataFra
 
 
 def frequent_customer_products(
-    spark: SparkSession, sf_dir: str, support: int | None = None, min_share: float = 0.1
+    spark: SparkSession, sf_dir: str, support: int | None = None, min_share: float = 0.2
 ) -> DataFrame:
     """Product sets bought by at least s customers over the whole period (one basket per customer)."""
     pairs = till_src.customer_pairs(common.parsed_lines(spark, sf_dir))
