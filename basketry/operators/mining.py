@@ -35,7 +35,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import chunk_of, itemset_text
+from basketry.functions.columns import chunk_of
 from basketry.session import checkpoint
 
 # Broadcast a candidate table only below this many estimated bytes.
@@ -313,8 +313,3 @@ def apriori_mine(baskets: DataFrame, support: int, key: str = "basket_id", items
     result = mine_chunked(with_chunk, thr, support, key=key, items=items, **kwargs)
     result.total_baskets = n
     return result
-
-
-def as_text_rows(itemsets: DataFrame, *extra: str) -> DataFrame:
-    """Itemset arrays rendered as ``itemset`` text (items joined by ``','``)."""
-    return itemsets.select(itemset_text("itemset").alias("itemset"), *extra)
