@@ -485,3 +485,15 @@ BY_QUERY.update({
     "daily_product_report": DAILY_PRODUCT_REPORT,
     "frequent_products_by_month": FREQUENT_PRODUCTS_BY_MONTH,
 })
+
+FREQUENT_SUBCLASS_SETS = _with(PARSED_TILL_LINES) + """,
+subclass_b AS (
+  SELECT p.basket_id, list_sort(list_distinct(list(c.subclass))) AS items
+  FROM pairs p JOIN products c ON ltrim(c.product_id, '0') = p.item
+  WHERE p.basket_id IN (SELECT basket_id FROM row_counts WHERE n_rows > 4)
+  GROUP BY p.basket_id
+),
+""" + _frequent("subclass_b", "0.3").strip() + """
+SELECT array_to_string(itemset, ',') AS itemset, size, support FROM freq"""
+
+BY_QUERY["frequent_subclass_sets"] = FREQUENT_SUBCLASS_SETS

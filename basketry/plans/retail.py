@@ -391,3 +391,29 @@ def pair_cooccurrence_counts(spark: SparkSession, sf_dir: str, min_baskets: int
         .where(F.col("support") >= min_baskets)
         .select("item_a", "item_b", F.col("support").alias("n_baskets"))
     )
+
+
+def frequent_subclass_sets(
+    spark: SparkSession, sf_dir: str, threshold: int = DEFAULT_THRESHOLD, support: int | None = None,
+    min_share: float = 0.3,
+) -> DataFrame:
+    """Frequent sets of product subclasses bought together in day-customer baskets.
+
+    Baskets qualify by their raw line count as in the product job; each
+    product is replaced by its catalog subclass (products missing from the
+    catalog are left out), so a basket is the set of subclasses it touches.
+    A coarser view that still shows buying patterns when single products
+    are too sparse to be frequent.  Subclasses are few and most baskets
+    touch several, so the default share is high (30%); at 5% every
+    combination of the catalog's subclasses would be frequent.
+    """
+    from basketry.functions.columns import strip_leading_zeros
+
+    pairs = qualify_baskets(common.cleaned_pairs(spark, sf_dir), threshold)
+    catalog = read_table(spark, sf_dir, "products").select(
+        strip_leading_zeros("product_id").alias("item"), F.col("subclass")
+    )
+    subclass_pairs = pairs.join(catalog, "item").select("basket_id", F.col("subclass").alias("item"))
+    baskets = checkpoint(build_baskets(subclass_pairs))
+    s, _ = _support(baskets, support, min_share)
+    return _text(apriori_mine(baskets, s).frequent(), "size", "support")
