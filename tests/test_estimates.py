@@ -121,3 +121,15 @@ def test_als_recommends_unreviewed_businesses(spark, data_root):
     baskets = {r["basket_id"]: set(r["items"]) for r in common.user_baskets(spark, sf).collect()}
     assert recs
     assert all(r["business_id"] not in baskets[r["user_id"]] and 1 <= r["rank"] <= 3 for r in recs)
+
+
+def test_approx_daily_basket_count_within_five_percent(spark, data_root):
+    sf = os.path.join(data_root, "sf0.01")
+    approx = {r["txn_day"]: r["approx_baskets"] for r in stats.approx_daily_basket_count(spark, sf).collect()}
+    from basketry.functions.columns import calendar_day
+
+    exact = {r["day"]: r["n"] for r in common.cleaned_pairs(spark, sf).join(
+        common.parsed_lines(spark, sf).select("line_id", calendar_day("txn_date").alias("day")), "line_id"
+    ).where(F.col("day").isNotNull()).groupBy("day").agg(F.count_distinct("basket_id").alias("n")).collect()}
+    assert set(approx) == set(exact)
+    assert all(abs(approx[d] - n) <= 0.05 * n for d, n in exact.items())
