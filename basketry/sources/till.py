@@ -171,7 +171,8 @@ def read_till_export_tree(spark, root: str) -> DataFrame:
         spark.read.text(root, wholetext=True, recursiveFileLookup=True)
         .select(F.col("_metadata.file_path").alias("path"), F.col("value"))
     )
-    root_marker = "/" + root.strip("/").split("/")[-1] + "/"
+    # File paths come back as URIs; the part after the root's own path is relative.
+    root_marker = root.split(":", 1)[-1].strip("/") + "/"
     lines = files.select(
         F.substring_index(F.col("path"), root_marker, -1).alias("file"),
         F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"),
