@@ -64,15 +64,13 @@ def item_basket_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
     """Number of baskets holding each item, and that number over all baskets.
 
     Items of a basket are distinct, so counting exploded rows counts baskets.
-    The basket total is a one-row aggregate joined back by broadcast.
+    The basket total is one scalar count.
     """
-    total = baskets.agg(F.count(F.lit(1)).alias("_n"))
+    total = baskets.count()
     counts = baskets.select(F.explode(items).alias("item")).groupBy("item").agg(
         F.count(F.lit(1)).alias("n_baskets")
     )
-    return counts.crossJoin(F.broadcast(total)).select(
-        "item", "n_baskets", (F.col("n_baskets") / F.col("_n")).alias("share")
-    )
+    return counts.select("item", "n_baskets", (F.col("n_baskets") / F.lit(max(total, 1))).alias("share"))
 
 
 def basket_size_distribution(baskets: DataFrame, n_items: str = "n_items") -> DataFrame:

@@ -109,8 +109,10 @@ def daily_basket_threshold_profile(spark: SparkSession, sf_dir: str, max_thresho
     """Baskets, pair rows and distinct items surviving each size threshold 0..max_threshold.
 
     Everything is reduced to two small histograms first (baskets by row
-    count, items by the largest row count of a basket holding them), then
-    joined to the list of thresholds, so no step grows with the thresholds.
+    count, items by the largest row count of a basket holding them).  Each
+    histogram bucket is then spread over the thresholds below it with a
+    bounded ``sequence`` (at most ``max_threshold + 1`` rows per bucket) and
+    summed per threshold; thresholds nothing survives get zeros.
     """
     pairs = checkpoint(common.cleaned_pairs(spark, sf_dir).select("basket_id", "item"))
     per_basket = checkpoint(pairs.groupBy("basket_id").agg(F.count(F.lit(1)).alias("n_rows")))
@@ -122,14 +124,27 @@ def daily_basket_threshold_profile(spark: SparkSession, sf_dir: str, max_thresho
         .groupBy("m").agg(F.count(F.lit(1)).alias("ni"))
     )
     thresholds = spark.range(0, max_threshold + 1).select(F.col("id").alias("threshold"))
-    b = thresholds.join(F.broadcast(basket_hist), F.col("n_rows") > F.col("threshold"), "left").groupBy(
-        "threshold"
-    ).agg(
-        F.coalesce(F.sum("nb"), F.lit(0)).cast("bigint").alias("n_baskets"),
-        F.coalesce(F.sum(F.col("nb") * F.col("n_rows")), F.lit(0)).cast("bigint").alias("n_pair_rows"),
+
+    def below(count_col):
+        # A bucket of row count r counts for every threshold t < r.
+        return F.explode(F.sequence(F.lit(0), F.least(F.col(count_col) - 1, F.lit(max_threshold)).cast("int")))
+
+    b = (
+        basket_hist.where(F.col("n_rows") > 0)
+        .select(below("n_rows").alias("threshold"), "nb", "n_rows")
+        .groupBy("threshold")
+        .agg(F.sum("nb").alias("n_baskets"), F.sum(F.col("nb") * F.col("n_rows")).alias("n_pair_rows"))
+    )
+    i = item_hist.where(F.col("m") > 0).select(below("m").alias("threshold"), "ni").groupBy("threshold").agg(
+        F.sum("ni").alias("n_items")
+    )
+    b = thresholds.join(b, "threshold", "left").select(
+        "threshold",
+        F.coalesce("n_baskets", F.lit(0)).cast("bigint").alias("n_baskets"),
+        F.coalesce("n_pair_rows", F.lit(0)).cast("bigint").alias("n_pair_rows"),
     )
-    i = thresholds.join(F.broadcast(item_hist), F.col("m") > F.col("threshold"), "left").groupBy("threshold").agg(
-        F.coalesce(F.sum("ni"), F.lit(0)).cast("bigint").alias("n_items")
+    i = thresholds.join(i, "threshold", "left").select(
+        "threshold", F.coalesce("n_items", F.lit(0)).cast("bigint").alias("n_items")
     )
     return b.join(i, "threshold").select(F.col("threshold").cast("bigint"), "n_baskets", "n_pair_rows", "n_items")
 
