@@ -1,0 +1 @@
+"""DataFrame operators: baskets, the level-wise itemset miner and itemset operators."""

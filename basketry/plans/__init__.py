@@ -1,0 +1 @@
+"""Jobs over the data folder: each takes (spark, folder, **parameters) and returns a DataFrame."""

@@ -1,0 +1 @@
+"""Readers, parsers, quarantines and writers for till exports and review pairs."""
