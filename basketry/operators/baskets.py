@@ -83,6 +83,11 @@ def basket_size_distribution(baskets: DataFrame, n_items: str = "n_items") -> Da
     )
 
 
+def distinct_items(baskets: DataFrame, items: str = "items") -> DataFrame:
+    """The item universe of a basket table, in binary string order."""
+    return baskets.select(F.explode(items).alias("item")).distinct().orderBy("item")
+
+
 def basket_count(baskets: DataFrame) -> int:
     """Number of baskets (``N``)."""
     return baskets.count()

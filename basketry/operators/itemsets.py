@@ -63,6 +63,14 @@ def prune_candidates(candidates: DataFrame, frequent: DataFrame, group: list | N
     return candidates.join(missing, group + ["itemset"], "left_anti")
 
 
+def baskets_containing(baskets: DataFrame, itemset: list, items: str = "items") -> DataFrame:
+    """Baskets holding every item of one itemset (an empty itemset keeps every basket)."""
+    wanted = sorted({x for x in itemset if x is not None})
+    if not wanted:
+        return baskets
+    return baskets.where(F.size(F.array_except(F.array(*[F.lit(x) for x in wanted]), F.col(items))) == 0)
+
+
 def match_itemsets(
     baskets: DataFrame,
     itemsets: DataFrame,

@@ -192,3 +192,13 @@ def test_column_functions(spark):
     ).first()
     assert r["key"] == "07/05/26-1234" and str(r["day"]) == "2026-07-05" and r["m"] == "2026-07"
     assert r["none"] is None and r["f"] == "('a')" and r["chunk"] == 4
+
+
+def test_baskets_containing_and_item_universe(spark):
+    from basketry.operators.baskets import distinct_items
+
+    baskets = build_baskets(orient_pairs(_pairs(spark), "user_id", "business_id"))
+    got = sorted(r["basket_id"] for r in iops.baskets_containing(baskets, ["98", "100", None]).collect())
+    assert got == ["1", "2", "3"]
+    assert iops.baskets_containing(baskets, []).count() == 6
+    assert [r["item"] for r in distinct_items(baskets).collect()] == ["100", "101", "102", "98", "99"]
