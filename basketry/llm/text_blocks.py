@@ -54,8 +54,8 @@ def _powers(n: int) -> np.ndarray:
 class Words:
     """Word hashes of a column: ``hashes``, and ``bounds[i]:bounds[i + 1]`` for text ``i``."""
 
-    def __init__(self, column: pa.Array, fold: bool = False):
-        """``fold`` ignores ASCII case and punctuation."""
+    def __init__(self, column: pa.Array, fold: bool = False, lower: bool = False):
+        """``lower`` ignores ASCII case, ``fold`` ASCII case and punctuation."""
         data, offsets = text_buffer(column)
         first, last = int(offsets[0]), int(offsets[-1])
         solid = ~(_BREAK if fold else _SPACE)[data[first:last]]
@@ -70,7 +70,7 @@ class Words:
         starts, stops = np.flatnonzero(begins) + first, np.flatnonzero(ends) + first + 1
         self.bounds = np.searchsorted(starts, offsets)
         self.hashes = np.empty(len(starts), np.uint64)
-        table = _BYTE_FOLDED if fold else _BYTE
+        table = _BYTE_FOLDED if fold or lower else _BYTE
         for i in range(0, len(starts), _WORDS_PER_BLOCK):
             at, size = starts[i : i + _WORDS_PER_BLOCK], (stops - starts)[i : i + _WORDS_PER_BLOCK]
             head = np.cumsum(size) - size
