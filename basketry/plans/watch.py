@@ -81,7 +81,7 @@ def watch_set_support(spark: SparkSession, sf_dir: str) -> DataFrame:
             "domain",
             F.size("itemset").cast("bigint").alias("n_items"),
             F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-            (F.coalesce("support", F.lit(0)) / F.col("n_baskets")).alias("share"),
+            F.coalesce(F.try_divide(F.coalesce("support", F.lit(0)), F.col("n_baskets")), F.lit(0.0)).alias("share"),
         )
     )
 
