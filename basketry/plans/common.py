@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import build_baskets, qualifying_baskets
+from basketry.operators.mining import check_support
 from basketry.session import read_table
 from basketry.sources import reviews as review_src
 from basketry.sources import till as till_src
@@ -43,9 +44,19 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def default_support(n_baskets: int, share, floor: int = MIN_SUPPORT) -> int:
-    """Support used when none is given: ``max(floor, ceil(share * N))``."""
-    return max(int(floor), support_from_share(n_baskets, share))
+def choose_support(n_baskets: int, support, min_share, usual_share, floor: int = MIN_SUPPORT) -> int:
+    """The absolute support of a run over ``n_baskets`` baskets.
+
+    ``support`` is taken as given, else an explicit ``min_share`` gives exactly
+    ``ceil(min_share * N)``.  With neither, the job's ``usual_share`` applies,
+    but never fewer than ``floor`` baskets.
+    """
+    if support is not None:
+        check_support(support)
+        return int(support)
+    if min_share is not None:
+        return support_from_share(n_baskets, min_share)
+    return max(int(floor), support_from_share(n_baskets, usual_share))
 
 
 def till_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

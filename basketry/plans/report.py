@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import format_itemset
+from basketry.session import write_text_file
 
 
 def _size_lines(itemsets: DataFrame) -> DataFrame:
@@ -75,15 +76,37 @@ def report_lines(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
     )
 
 
-def write_report_text(lines: DataFrame, path: str) -> None:
-    """Write the report as one text file, lines in order."""
-    (
-        lines.repartition(1)
-        .sortWithinPartitions("line_no")
-        .select("line")
-        .write.mode("errorifexists")
-        .text(path)
+def write_report_file(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
+    """Write the report as one text file at ``path``, replacing an earlier file there.
+
+    One row is written per itemset, led by the text between it and the one
+    before, so no line is ever held whole.  Spark ends each row with a
+    separator; the closing bracket that ends every itemset serves as that,
+    which leaves nothing after the last one.
+    """
+    spark = candidates.sparkSession
+    rows = candidates.select(F.lit(0).alias("section"), "size", "itemset").unionByName(
+        frequent.select(F.lit(1).alias("section"), "size", "itemset")
     )
+    firsts = rows.groupBy("section", "size").agg(F.min("itemset").alias("itemset"))
+    smallest = {r["section"]: r["size"] for r in firsts.groupBy("section").agg(F.min("size").alias("size")).collect()}
+    if 1 in smallest:
+        opening = F.when(
+            F.col("size") > F.when(F.col("section") == 0, smallest[0]).otherwise(smallest[1]), F.lit("\n\n")
+        ).when(F.col("section") == 0, F.lit("Candidates:\n")).otherwise(F.lit("\n\nFrequent Itemsets:\n"))
+        led = rows.join(
+            F.broadcast(firsts.select("section", "size", "itemset", opening.alias("lead"))),
+            ["section", "size", "itemset"], "left",
+        )
+        text = F.concat(F.coalesce("lead", F.lit(",")), F.regexp_replace(format_itemset("itemset"), r"\)$", ""))
+        ordered, separator = led.repartition(1).sortWithinPartitions("section", "size", "itemset").select(text), ")"
+    else:
+        lines = report_lines(candidates, frequent)
+        # The text ends with a newline here: the empty line after it is not written.
+        last = lines.agg(F.max("line_no")).first()[0]
+        kept = lines.where(F.col("line_no") < last)
+        ordered, separator = kept.repartition(1).sortWithinPartitions("line_no").select("line"), "\n"
+    write_text_file(spark, ordered, path, separator)
 
 
 def write_itemset_table(candidates: DataFrame, frequent: DataFrame, path: str) -> None:

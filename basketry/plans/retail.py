@@ -17,26 +17,25 @@ from basketry.operators.baskets import build_baskets, qualifying_baskets, rows_p
 from basketry.operators.mining import (
     MiningResult,
     apriori_mine,
-    check_support,
     chunk_thresholds as chunk_table,
     son_mine,
 )
 from basketry.plans import common
-from basketry.plans.common import DEFAULT_THRESHOLD, default_support, support_from_share
-from basketry.plans.report import read_itemset_table, report_lines, write_itemset_table, write_report_text
+from basketry.plans.common import DEFAULT_THRESHOLD, choose_support, support_from_share
+from basketry.plans.report import read_itemset_table, report_lines, write_itemset_table, write_report_file
 from basketry.session import JobRun, checkpoint, read_table
 from basketry.sources import till as till_src
 
 DEFAULT_SHARE = 0.01
+# Whole-period baskets are wide and subclasses few, so their usual shares are higher.
+CUSTOMER_SHARE = 0.2
+SUBCLASS_SHARE = 0.3
 DEFAULT_CHUNKS = 5
 
 
-def _support(baskets: DataFrame, support, min_share) -> tuple[int, int]:
+def _support(baskets: DataFrame, support, min_share, usual_share=DEFAULT_SHARE) -> tuple[int, int]:
     n = baskets.count()
-    if support is not None:
-        check_support(support)
-        return int(support), n
-    return default_support(n, min_share), n
+    return choose_support(n, support, min_share, usual_share), n
 
 
 def _text(df: DataFrame, *cols) -> DataFrame:
@@ -48,7 +47,7 @@ def mine_daily(
     sf_dir: str,
     threshold: int = DEFAULT_THRESHOLD,
     support: int | None = None,
-    min_share: float = DEFAULT_SHARE,
+    min_share: float | None = None,
     chunks: int = DEFAULT_CHUNKS,
 ) -> MiningResult:
     """SON mining of the qualifying day-customer baskets."""
@@ -156,7 +155,7 @@ def frequent_daily_products(
     sf_dir: str,
     threshold: int = DEFAULT_THRESHOLD,
     support: int | None = None,
-    min_share: float = DEFAULT_SHARE,
+    min_share: float | None = None,
     chunks: int = DEFAULT_CHUNKS,
 ) -> DataFrame:
     """Whole retail job: frequent product sets of the qualifying day-customer baskets.
@@ -176,7 +175,7 @@ def frequent_daily_products(
     result = son_mine(baskets, s, chunks)
     table_path = run.table_path("itemsets")
     write_itemset_table(_text(result.itemsets, "size", "support"), _text(result.frequent(), "size", "support"), table_path)
-    write_report_text(report_lines(result.candidates(), result.frequent()), run.table_path("report"))
+    write_report_file(result.candidates(), result.frequent(), run.table_path("report.txt"))
     run.commit()
     return read_itemset_table(spark, table_path).where(F.col("section") == "frequent").select(
         "itemset", "size", "support"
@@ -188,7 +187,7 @@ def apriori_frequent_itemsets(
     sf_dir: str,
     threshold: int = DEFAULT_THRESHOLD,
     support: int | None = None,
-    min_share: float = DEFAULT_SHARE,
+    min_share: float | None = None,
 ) -> DataFrame:
     """Frequent product sets mined over all qualifying baskets at once, without chunks."""
     baskets = checkpoint(common.daily_baskets(spark, sf_dir, threshold))
@@ -198,7 +197,7 @@ def apriori_frequent_itemsets(
 
 def chunk_thresholds(
     spark: SparkSession, sf_dir: str, threshold: int = DEFAULT_THRESHOLD, support: int | None = None,
-    min_share: float = DEFAULT_SHARE, chunks: int = DEFAULT_CHUNKS,
+    min_share: float | None = None, chunks: int = DEFAULT_CHUNKS,
 ) -> DataFrame:
     """Per chunk: its baskets, all baskets and its scaled share of the support."""
     baskets = checkpoint(common.daily_baskets(spark, sf_dir, threshold))
@@ -239,14 +238,14 @@ def daily_product_report(spark: SparkSession, sf_dir: str, **kw) -> DataFrame:
     r = mine_daily(spark, sf_dir, **kw)
     lines = checkpoint(report_lines(r.candidates(), r.frequent()))
     run = JobRun(spark, "daily_product_report")
-    write_report_text(lines, run.table_path("report"))
+    write_report_file(r.candidates(), r.frequent(), run.table_path("report.txt"))
     run.commit()
     return lines
 
 
 # --- views of the frequent itemsets ------------------------------------------------
 
-def _frequent(spark, sf_dir, threshold=DEFAULT_THRESHOLD, support=None, min_share=DEFAULT_SHARE):
+def _frequent(spark, sf_dir, threshold=DEFAULT_THRESHOLD, support=None, min_share=None):
     baskets = checkpoint(common.daily_baskets(spark, sf_dir, threshold))
     s, n = _support(baskets, support, min_share)
     return checkpoint(apriori_mine(baskets, s).frequent()), n
@@ -314,18 +313,18 @@ def labeled_frequent_products(spark: SparkSession, sf_dir: str, **kw) -> DataFra
 
 
 def frequent_customer_products(
-    spark: SparkSession, sf_dir: str, support: int | None = None, min_share: float = 0.2
+    spark: SparkSession, sf_dir: str, support: int | None = None, min_share: float | None = None
 ) -> DataFrame:
     """Product sets bought by at least s customers over the whole period (one basket per customer)."""
     pairs = till_src.customer_pairs(common.parsed_lines(spark, sf_dir))
     baskets = checkpoint(build_baskets(pairs))
-    s, _ = _support(baskets, support, min_share)
+    s, _ = _support(baskets, support, min_share, CUSTOMER_SHARE)
     return _text(apriori_mine(baskets, s).frequent(), "size", "support")
 
 
 def frequent_products_by_month(
     spark: SparkSession, sf_dir: str, threshold: int = DEFAULT_THRESHOLD, support: int | None = None,
-    min_share: float = DEFAULT_SHARE,
+    min_share: float | None = None,
 ) -> DataFrame:
     """Frequent product sets mined separately within each calendar month of baskets.
 
@@ -342,12 +341,7 @@ def frequent_products_by_month(
     )
     baskets = checkpoint(baskets)
     months = sorted(r["month"] for r in baskets.select("month").distinct().collect())
-    if support is not None:
-        check_support(support)
-        s = int(support)
-    else:
-        n = baskets.count()
-        s = default_support(-(-n // max(len(months), 1)), min_share)
+    s = choose_support(-(-baskets.count() // max(len(months), 1)), support, min_share, DEFAULT_SHARE)
     index = spark.createDataFrame(list(enumerate(months)), "chunk bigint, month string")
     with_chunk = baskets.join(F.broadcast(index), "month")
     result = mine_chunked(with_chunk, {i: s for i in range(len(months))}, s)
@@ -410,7 +404,7 @@ def pair_cooccurrence_counts(spark: SparkSession, sf_dir: str, min_baskets: int
 
 def frequent_subclass_sets(
     spark: SparkSession, sf_dir: str, threshold: int = DEFAULT_THRESHOLD, support: int | None = None,
-    min_share: float = 0.3,
+    min_share: float | None = None,
 ) -> DataFrame:
     """Frequent sets of product subclasses bought together in day-customer baskets.
 
@@ -430,5 +424,5 @@ def frequent_subclass_sets(
     )
     subclass_pairs = pairs.join(catalog, "item").select("basket_id", F.col("subclass").alias("item"))
     baskets = checkpoint(build_baskets(subclass_pairs))
-    s, _ = _support(baskets, support, min_share)
+    s, _ = _support(baskets, support, min_share, SUBCLASS_SHARE)
     return _text(apriori_mine(baskets, s).frequent(), "size", "support")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import calendar_day, chunk_of, day_customer_key, itemset_text, strip_leading_zeros
 from basketry.operators import baskets as bops
-from basketry.operators.mining import MiningBudgetExceeded, chunk_sizes, check_support, mine_chunked, scaled_thresholds
+from basketry.operators.mining import MiningBudgetExceeded, chunk_sizes, mine_chunked, scaled_thresholds
 from basketry.plans import common
-from basketry.plans.common import DEFAULT_THRESHOLD, default_support, support_from_share
+from basketry.plans.common import DEFAULT_THRESHOLD, choose_support, support_from_share
 from basketry.session import checkpoint, read_table
 
 # Default budget of item-pair occurrences a mining run may generate per chunk.
@@ -156,7 +156,7 @@ def repeated_till_loads(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def mining_size_estimate(
     spark: SparkSession, sf_dir: str, threshold: int = DEFAULT_THRESHOLD, support: int | None = None,
-    min_share: float = 0.01, chunks: int = 5, pair_row_budget: int | None = None,
+    min_share: float | None = None, chunks: int = 5, pair_row_budget: int | None = None,
 ) -> DataFrame:
     """Per chunk: threshold, items that can survive it and the item-pair rows they would form.
 
@@ -166,8 +166,7 @@ def mining_size_estimate(
     """
     baskets = checkpoint(common.daily_baskets(spark, sf_dir, threshold))
     n = baskets.count()
-    s = int(support) if support is not None else default_support(n, min_share)
-    check_support(s)
+    s = choose_support(n, support, min_share, 0.01)
     sizes = chunk_sizes(baskets, chunks)
     thr = scaled_thresholds(sizes, s)
     table = spark.createDataFrame(

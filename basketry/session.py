@@ -87,6 +87,35 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def hadoop_path(spark: SparkSession, path: str):
+    """A Hadoop path and its file system, as (path, file system)."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text_file(spark: SparkSession, rows: DataFrame, path: str, separator: str = "\n") -> None:
+    """Write a one-partition, one-column frame as a single text file at ``path``.
+
+    Spark writes the text into a fresh folder beside ``path``; the finished file
+    then takes the place of an earlier one in one step, so a run that stops
+    leaves the earlier file whole.  A folder at ``path`` is never replaced.
+    """
+    jvm = spark.sparkContext._jvm
+    target, fs = hadoop_path(spark, path)
+    folder = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}"
+    rows.write.text(folder, lineSep=separator)
+    written, _ = hadoop_path(spark, folder)
+    part = next(s.getPath() for s in fs.listStatus(written) if s.getPath().getName().startswith("part-"))
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
+        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
+    )
+    files.rename(part, target, options)
+    fs.delete(written, True)
+
+
 class JobRun:
     """One run of a job: a fresh output folder per run, committed at the end."""
 

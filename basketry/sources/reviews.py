@@ -65,21 +65,26 @@ def orient_pairs(pairs: DataFrame, basket_col: str, item_col: str) -> DataFrame:
     return pairs.select(F.col(basket_col).alias("basket_id"), F.col(item_col).alias("item"))
 
 
-def read_pair_csv_folder(spark, path: str, header=HEADER) -> DataFrame:
-    """Read a folder of two-column pair CSV files as strings.
+def pairs_of_lines(lines: DataFrame, header_line: str, columns=HEADER) -> DataFrame:
+    """The first two fields of each text line (column ``value``), exactly as written.
 
-    Every line equal to the header is dropped (not only the first of each
-    file), rows with a missing field are skipped and values keep their spaces.
+    Lines are cut at every comma: quotes, spaces and empty fields are kept and
+    later fields ignored.  A carriage return that ends a line is no part of it.
+    Lines equal to ``header_line`` and lines without a comma are dropped.
     """
-    schema = ", ".join(f"{c} string" for c in header)
-    df = (
-        spark.read.schema(schema)
-        .option("header", "false")
-        .option("recursiveFileLookup", "true")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
+    text = F.regexp_replace("value", "\r$", "")
+    fields = F.split("line", ",")
+    return (
+        lines.select(text.alias("line"))
+        .where((F.col("line") != F.lit(header_line)) & F.contains("line", F.lit(",")))
+        .select(*[fields[i].alias(c) for i, c in enumerate(columns)])
     )
-    df = drop_header_rows(df, header)
-    return df.where(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in header]))
+
+
+def read_pair_csv_folder(spark, path: str, header=HEADER) -> DataFrame:
+    """Read a folder of two-column pair files as strings, values exactly as written.
+
+    Every line equal to the header is dropped, not only the first of each file.
+    """
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return pairs_of_lines(lines, ",".join(header), header)

@@ -41,6 +41,13 @@ _CSV_OPTIONS = {
 
 QUARANTINE_REASONS = ("blank", "short", "header", "bad_date")
 
+# Whole fields up to a comma, then a quoted field that runs to the end of the line
+# without its closing quote.  Possessive, so long lines cannot backtrack.
+_UNCLOSED_QUOTE = (
+    r'^(?:(?:"[^"]*+(?:""[^"]*+)*+"[^,]*+|[^",][^,]*+)?+,)*+'
+    r'"[^"]*+(?:""[^"]*+)*+$'
+)
+
 
 def record_text(line) -> Column:
     """The line without a trailing carriage return (a CRLF line end is not data)."""
@@ -52,7 +59,8 @@ def with_parsed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Add ``txn_date``, ``customer_id``, ``product_id`` and ``drop_reason``.
 
     ``drop_reason`` is the first of ``blank``, ``short``, ``header`` and
-    ``bad_date`` that applies, or null for a usable line.
+    ``bad_date`` that applies, or null for a usable line.  A line whose last
+    quote is never closed is cut off inside a field, so it counts as short.
 
     The parsed record is expanded with ``inline`` of a one-element array.
     The generator is a barrier for the optimizer: without it, every
@@ -62,9 +70,11 @@ def with_parsed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     text = record_text(line_col)
     record = F.from_csv(F.concat(text, F.lit("," + _SENTINEL)), _SCHEMA, _CSV_OPTIONS)
     raw = [f"f{i}" for i in range(REQUIRED_FIELDS + 1)]
-    parsed = df.select("*", (text == "").alias("_blank"), F.inline(F.array(record)))
+    parsed = df.select(
+        "*", (text == "").alias("_blank"), text.rlike(_UNCLOSED_QUOTE).alias("_cut"), F.inline(F.array(record))
+    )
     fields = [F.coalesce(F.col(raw[i]), F.lit("")) for i in range(REQUIRED_FIELDS)]
-    short = F.array_contains(F.array(*fields), _SENTINEL)
+    short = F.col("_cut") | F.array_contains(F.array(*fields), _SENTINEL)
     reason = (
         F.when(F.col("_blank"), F.lit("blank"))
         .when(short, F.lit("short"))
@@ -78,7 +88,7 @@ def with_parsed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
             "product_id": fields[PRODUCT_FIELD],
             "drop_reason": reason,
         }
-    ).drop("_blank", *raw)
+    ).drop("_blank", "_cut", *raw)
 
 
 def read_till_lines(till_lines: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from basketry.operators.mining import son_mine
-from basketry.plans.report import read_itemset_table, report_lines, write_itemset_table, write_report_text
+from basketry.plans.report import read_itemset_table, report_lines, write_itemset_table, write_report_file
 from basketry.sources.till import export_pairs_csv, read_pairs_csv
 
 # Made-up pairs with the awkward values the export must keep: an empty item,
@@ -31,16 +31,13 @@ def _result(spark):
     return son_mine(spark.createDataFrame(rows, "basket_id string, items array<string>"), 3, 2)
 
 
-def test_report_text_file_round_trip(spark):
+def test_report_file_holds_the_report_lines(spark):
     r = _result(spark)
     lines = report_lines(r.candidates(), r.frequent())
-    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "out")
-    write_report_text(lines, path)
-    parts = [f for f in os.listdir(path) if f.startswith("part-")]
-    assert len(parts) == 1
-    text = open(os.path.join(path, parts[0])).read()
+    path = os.path.join(tempfile.mkdtemp(prefix="report-"), "report.txt")
+    write_report_file(r.candidates(), r.frequent(), path)
     expected = [row["line"] for row in lines.orderBy("line_no").collect()]
-    assert text.split("\n")[:-1] == expected
+    assert open(path).read() == "\n".join(expected)
 
 
 def test_itemset_table_round_trip(spark):
