@@ -119,8 +119,8 @@ def quarantine_till_lines(till_lines: DataFrame, keep_line: bool = False) -> Dat
     )
 
 
-def daily_pairs(lines: DataFrame) -> DataFrame:
-    """(day-customer basket key, product) pairs of parsed till lines, repeats kept.
+def daily_pairs(lines: DataFrame, *others: str) -> DataFrame:
+    """(day-customer basket key, product) pairs of parsed till lines, repeats kept; ``others`` are carried along.
 
     The key is ``M/D/YY-C`` with month and day as written; the product loses
     its leading zeros.  Nothing else is trimmed.
@@ -129,6 +129,7 @@ def daily_pairs(lines: DataFrame) -> DataFrame:
         "line_id",
         day_customer_key("txn_date", "customer_id").alias("basket_id"),
         strip_leading_zeros("product_id").alias("item"),
+        *others,
     )
 
 
