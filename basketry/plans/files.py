@@ -3,6 +3,10 @@
 A file may come with any header: its first line is the header, and every line
 equal to it is dropped, since files are often joined from several exports.  A
 rerun replaces the report.
+
+``chunks`` splits the baskets as in the other jobs.  It changes the reported
+candidates only, and defaults to one chunk: the support of a small file, shared
+out over several, would make nearly every subset of a basket a candidate.
 """
 
 from __future__ import annotations
@@ -38,7 +42,7 @@ def _mine(baskets: DataFrame, support: int, chunks: int, output: str) -> DataFra
 
 
 def mine_pair_file(
-    spark: SparkSession, path: str, output: str, case: int, support: int = MIN_SUPPORT, chunks: int = 2
+    spark: SparkSession, path: str, output: str, case: int, support: int = MIN_SUPPORT, chunks: int = 1
 ) -> DataFrame:
     """Frequent itemsets of a two-column pair file.
 
@@ -56,7 +60,7 @@ def mine_pair_file(
 
 def mine_retail_file(
     spark: SparkSession, path: str, output: str, threshold: int = DEFAULT_THRESHOLD, support: int = MIN_SUPPORT,
-    chunks: int = 5,
+    chunks: int = 1,
 ) -> DataFrame:
     """Frequent product sets of the day-customer baskets in a raw retail file.
 
