@@ -186,36 +186,47 @@ def _links_between(divided: DataFrame, texts: DataFrame, threshold: float) -> Da
     return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint")
 
 
+def _components_of_texts(signed: DataFrame, links: DataFrame) -> DataFrame:
+    """Each different text with its smallest id, its copies and its component, a text hash that names its class."""
+    nodes = signed.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
+    nodes = nodes.join(components(links), "node", "left")
+    return checkpoint(nodes.select("node", "first_id", "copies", F.coalesce("component", "node").alias("component")))
+
+
 def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                            threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """One row per document: the id column, ``node`` (hash of its text), ``class_id``, ``n_links``.
+    """One row per document: the id column, ``node`` (hash of its text), ``component``, ``class_id``, ``n_links``.
 
-    ``class_id`` is the smallest id among the documents that are connected by links.  ``n_links``
-    counts the exact copies of a document and the different texts that it was directly linked to.
-    Null counts as empty; equal texts are always copies, also empty ones.  A text of one to four
-    words has one shingle of all its words.  A class whose ids are all null has a null ``class_id``.
+    ``component`` is the same for all documents that are connected by links, and for no others.
+    ``class_id`` is the smallest id among them: null if they have none, and shared by several classes
+    if different texts have the same id.  ``n_links`` counts the exact copies of a document and the
+    different texts that it was directly linked to.  Null counts as empty; equal texts are always
+    copies, also empty ones.  A text of one to four words has one shingle of all its words.
     """
     signed = checkpoint(signatures(docs, id_column, text_column, threshold, recall))
     links = similarity_links(signed, docs, text_column, threshold)
     degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    nodes = signed.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = nodes.join(components(links), "node", "left").join(degrees, "node", "left")
-    nodes = checkpoint(nodes.select("node", "first_id", "copies", F.coalesce("component", "node").alias("component"), F.coalesce("degree", F.lit(0)).alias("degree")))
+    nodes = _components_of_texts(signed, links)
     classes = nodes.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    known = nodes.join(classes, "component").select("node", "class_id", (F.col("copies") - 1 + F.col("degree")).alias("n_links"))
-    return signed.select("id", "node").join(known, "node").select(F.col("id").alias(id_column), "node", "class_id", "n_links")
+    known = nodes.join(classes, "component").join(degrees, "node", "left")
+    known = known.select("node", "component", "class_id", (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"))
+    return signed.select("id", "node").join(known, "node").select(F.col("id").alias(id_column), "node", "component", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One document of each class, that of the smallest id, with all its columns."""
-    classes = near_duplicate_classes(docs, id_column, text_column)
-    # By id and text hash, so that a large group of copies is spread over the tasks.
-    first = classes.where(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("node").alias("_node"))
+    """One document of each class, that of the smallest id, with all its columns.
+
+    Documents without an id, or with the id of another one, stay like all others if their texts differ.
+    """
+    signed = checkpoint(signatures(docs, id_column, text_column, THRESHOLD, RECALL))
+    nodes = _components_of_texts(signed, similarity_links(signed, docs, text_column, THRESHOLD))
+    best = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("best")
+    first = nodes.groupBy("component").agg(best).select(F.col("best.node").alias("_node"), F.col("best.first_id").alias("_id"))
     marked = docs.withColumn("_node", _text_hash(text_column))
-    kept = marked.join(first, marked[id_column].eqNullSafe(first["class_id"]) & (marked["_node"] == first["_node"]), "left_semi")
-    return kept.dropDuplicates([id_column, "_node"]).drop("_node")
+    kept = marked.join(first, (marked["_node"] == first["_node"]) & marked[id_column].eqNullSafe(first["_id"]), "left_semi")
+    return kept.dropDuplicates(["_node"]).drop("_node")
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Near-duplicate classes of all documents: doc_id, class_id, n_links."""
+    """Near-duplicate classes of all documents: doc_id, component, class_id, n_links."""
     return near_duplicate_classes(read_table(spark, sf_dir, "documents")).drop("node")

@@ -81,6 +81,14 @@ def test_near_copies_share_a_class(spark):
     assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs.union(docs)).collect()} == {5, 8, 10, 11}
 
 
+def test_texts_without_own_id_stay(spark):
+    rows = [(None, "one text"), (None, "another text"), (None, "another text"), (1, "a third text"), (1, "text number four"), (None, "a third text")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(docs).collect()]
+    assert Counter(kept) == Counter([(None, "one text"), (None, "another text"), (1, "a third text"), (1, "text number four")])
+    assert near_duplicates.near_duplicate_classes(docs).select("component").distinct().count() == 4
+
+
 def test_personal_data_is_found_and_replaced():
     text = "Mail a.b@example.com or +1 (202) 555-0143, host 10.0.0.300, card 4111 1111 1111 1111, password=abcdefgh1"
     spans = personal_data.find_spans(text)
