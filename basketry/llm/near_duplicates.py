@@ -9,6 +9,7 @@
 4. Verified links join texts into classes.  Buckets that still hold several classes are compared
    again with their best-linked text as leader, and then all texts in one bucket but in different
    classes are compared in blocks.  So no link that could join two classes is left out.
+5. To count links, all texts of a class are compared with each other, in blocks as well.
 """
 
 from __future__ import annotations
@@ -120,8 +121,11 @@ def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
     return placed.join(several.select("bucket"), "bucket")
 
 
-def similarity_links(signed: DataFrame, docs: DataFrame, text_column: str, threshold: float) -> DataFrame:
-    """Verified links between different texts: a < b, each pair once."""
+def similarity_links(signed: DataFrame, docs: DataFrame, text_column: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Verified links that join different texts into classes (a < b, each pair once), and the texts by node.
+
+    These are enough to connect each class, but not all links inside it; ``link_counts`` counts those.
+    """
     nodes = signed.groupBy("node").agg(F.first("buckets").alias("buckets"))
     placed = nodes.select("node", F.explode("buckets").alias("bucket"))
     # XOR with the bucket number orders the texts of each bucket anew, so leaders differ by band.
@@ -148,42 +152,77 @@ def similarity_links(signed: DataFrame, docs: DataFrame, text_column: str, thres
     links = checkpoint(links.union(_similar(more, texts, threshold)))
 
     # What still lies in one bucket but in different components, in blocks.
-    return checkpoint(links.union(_links_between(_divided(members, links), texts, threshold)).distinct())
+    return checkpoint(links.union(_links_between(_divided(members, links), texts, threshold)).distinct()), texts
+
+
+def _in_blocks(groups: DataFrame, key: str, texts: DataFrame) -> DataFrame:
+    """The texts of each group dealt to all pairs (i, j) of its blocks of some hundred texts."""
+    blocks = groups.groupBy(key).agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
+    dealt = groups.join(blocks, key).join(texts, "node").select("*", F.expr("pmod(xxhash64(node), blocks)").alias("block"))
+    dealt = dealt.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
+    return dealt.select(*groups.columns, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "text")
+
+
+def _similar_to(texts: pd.Series, chosen: np.ndarray, threshold: float) -> Iterator[tuple[int, np.ndarray]]:
+    """For each chosen text, which of all texts reach the threshold with it, by an inverted index of their shingles."""
+    hashes, bounds = Words(pa.array(texts, pa.string())).shingles()
+    sets = [np.unique(hashes[x:y]) for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
+    sizes = np.array([len(x) for x in sets])
+    _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
+    owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    count = np.bincount(shingle)
+    start, ends = np.cumsum(count) - count, np.cumsum(sizes)
+    for u in chosen:
+        own = shingle[ends[u] - sizes[u] : ends[u]]
+        n = count[own]
+        at = np.repeat(start[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
+        common = np.bincount(owners[at], minlength=len(sets))
+        yield u, common >= threshold * (sizes + sizes[u] - common)
 
 
 def _links_between(divided: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Links between texts of one bucket and different components.
 
-    A bucket is dealt to tasks as pairs of blocks of some hundred texts; a task counts common
-    shingles through an inverted index and returns links only, so pairs are never rows.
+    A task compares one pair of blocks and returns links only, so pairs are never rows.
     """
-    blocks = divided.groupBy("bucket").agg(F.ceil(F.count("*") / _BLOCK).alias("blocks"))
-    dealt = divided.join(blocks, "bucket").join(texts, "node").select("*", F.expr("pmod(xxhash64(node), blocks)").alias("block"))
-    dealt = dealt.select("*", F.explode(F.expr("sequence(0L, blocks - 1)")).alias("other"))
-    dealt = dealt.select("bucket", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "node", "component", "text")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        hashes, bounds = Words(pa.array(group["text"], pa.string())).shingles()
-        sets = [np.unique(hashes[x:y]) for x, y in zip(bounds[:-1], bounds[1:], strict=True)]
-        sizes = np.array([len(x) for x in sets])
-        _, shingle = np.unique(np.concatenate(sets), return_inverse=True)
-        owners = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
-        count = np.bincount(shingle)
-        start, ends = np.cumsum(count) - count, np.cumsum(sizes)
         node, component, block = (group[c].to_numpy() for c in ("node", "component", "block"))
         largest = pd.Series(component).mode()[0]
         same_block = group["i"].iloc[0] == group["j"].iloc[0]
         found = []
-        for u in np.flatnonzero(component != largest):
-            own = shingle[ends[u] - sizes[u] : ends[u]]
-            n = count[own]
-            at = np.repeat(start[own] - np.cumsum(n) + n, n) + np.arange(n.sum())
-            common = np.bincount(owners[at], minlength=len(sets))
-            near = (common >= threshold * (sizes + sizes[u] - common)) & (component != component[u])
-            found += [(min(node[u], v), max(node[u], v)) for v in node[near & (same_block | (block != block[u]))]]
+        for u, near in _similar_to(group["text"], np.flatnonzero(component != largest), threshold):
+            near = near & (component != component[u]) & (same_block | (block != block[u]))
+            found += [(min(node[u], v), max(node[u], v)) for v in node[near]]
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
-    return dealt.groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+    return _in_blocks(divided, "bucket", texts).groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+
+
+def link_counts(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """To how many other texts of its component each text is similar: node, degree; none for a text on its own.
+
+    Every two texts of a component are compared once.  A task returns one count per text.
+    """
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
+    sized = checkpoint(nodes.select("component", "node").join(sizes, "component"))
+
+    def count(group: pd.DataFrame) -> pd.DataFrame:
+        block, i, j = group["block"].to_numpy(), group["i"].iloc[0], group["j"].iloc[0]
+        degrees = np.zeros(len(group), np.int64)
+        for u, near in _similar_to(group["text"], np.flatnonzero(block == i), threshold):
+            if i == j:
+                degrees[u] = near.sum() - 1  # without itself
+            else:
+                near = near & (block == j)
+                degrees[u] += near.sum()
+                degrees += near
+        return pd.DataFrame({"node": group["node"], "degree": degrees})
+
+    larger = _in_blocks(sized.where("size > 2").drop("size"), "component", texts)
+    counted = larger.groupBy("component", "i", "j").applyInPandas(count, "node bigint, degree bigint")
+    # Two texts form a component only by the link between them.
+    return sized.where("size = 2").select("node", F.lit(1).cast("long").alias("degree")).union(counted.groupBy("node").agg(F.sum("degree")))
 
 
 def _components_of_texts(signed: DataFrame, links: DataFrame) -> DataFrame:
@@ -199,14 +238,14 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
 
     ``component`` is the same for all documents that are connected by links, and for no others.
     ``class_id`` is the smallest id among them: null if they have none, and shared by several classes
-    if different texts have the same id.  ``n_links`` counts the exact copies of a document and the
-    different texts that it was directly linked to.  Null counts as empty; equal texts are always
+    if different texts have the same id.  ``n_links`` counts the exact copies of a document and all
+    different texts of its class that are similar to it.  Null counts as empty; equal texts are always
     copies, also empty ones.  A text of one to four words has one shingle of all its words.
     """
     signed = checkpoint(signatures(docs, id_column, text_column, threshold, recall))
-    links = similarity_links(signed, docs, text_column, threshold)
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
+    links, texts = similarity_links(signed, docs, text_column, threshold)
     nodes = _components_of_texts(signed, links)
+    degrees = link_counts(nodes, texts, threshold)
     classes = nodes.groupBy("component").agg(F.min("first_id").alias("class_id"))
     known = nodes.join(classes, "component").join(degrees, "node", "left")
     known = known.select("node", "component", "class_id", (F.col("copies") - 1 + F.coalesce("degree", F.lit(0))).alias("n_links"))
@@ -219,7 +258,8 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     Documents without an id, or with the id of another one, stay like all others if their texts differ.
     """
     signed = checkpoint(signatures(docs, id_column, text_column, THRESHOLD, RECALL))
-    nodes = _components_of_texts(signed, similarity_links(signed, docs, text_column, THRESHOLD))
+    links, _ = similarity_links(signed, docs, text_column, THRESHOLD)
+    nodes = _components_of_texts(signed, links)
     best = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("best")
     first = nodes.groupBy("component").agg(best).select(F.col("best.node").alias("_node"), F.col("best.first_id").alias("_id"))
     marked = docs.withColumn("_node", _text_hash(text_column))

@@ -89,6 +89,18 @@ def test_texts_without_own_id_stay(spark):
     assert near_duplicates.near_duplicate_classes(docs).select("component").distinct().count() == 4
 
 
+def test_all_links_of_near_copies_are_counted(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "_BLOCK", 15)
+    words = LONG.split()
+    texts = [" ".join(f"new{i}" if i * 6 <= k <= i * 6 + i % 10 * 4 else w for k, w in enumerate(words)) for i in range(40)]
+    shingles = [{tuple(t.split()[k : k + 5]) for k in range(len(words) - 4)} for t in texts]
+    links = [sum(len(a & b) >= 0.8 * len(a | b) for b in shingles) - 1 for a in shingles]
+    assert 0 < min(links) < max(links)
+    docs = spark.createDataFrame([*enumerate(texts), (40, "a pair"), (41, "a pair")], "doc_id long, text string")
+    found = {r.doc_id: r.n_links for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert found == dict(enumerate(links)) | {40: 1, 41: 1}
+
+
 def test_personal_data_is_found_and_replaced():
     text = "Mail a.b@example.com or +1 (202) 555-0143, host 10.0.0.300, card 4111 1111 1111 1111, password=abcdefgh1"
     spans = personal_data.find_spans(text)
