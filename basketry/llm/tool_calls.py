@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.session import checkpoint
@@ -61,43 +61,50 @@ def _depths(calls: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, schemas: Schemas) -> DataFrame:
-    """One row per tool call: conv_id, depth, turn, id, errors, json.
+    """One row per tool call, and per result without a call: conv_id, depth, turn, id, errors, json.
 
     Ordered by (depth, turn, id), each call of a conversation follows the call that it waits for.
     ``json`` is canonical (keys sorted at all levels, no white space) and holds the call and the
     content of its result, null if there is none.  ``errors`` lists what the tool's schema forbids,
-    a repeated id, and a cycle of calls, whose depth is null.
+    a repeated id, a result without a call, and a cycle of calls.  The last two have a null depth.
 
-    Of calls or results with the same id in a conversation, the earliest counts; a null turn comes
-    last.  Messages that are no JSON object with an id, or without a conversation, are no calls or
-    results.  Exactly repeated messages count once.
+    If different calls of a conversation have the same id, each is a row: the first call has the
+    first result, the second call the second one, and so on, by turn; a null turn comes last.  A call
+    that waits for such an id waits for its first call.  Messages that are no JSON object with an id,
+    or without a conversation, are no calls or results.  Exactly repeated messages count once.
     """
-    order = F.struct(F.coalesce(F.col("turn").cast("long"), F.lit(2**62)).alias("at"), "text")
     parsed = messages.where("conv_id IS NOT NULL AND role IN ('tool_call', 'tool_result')").select(
-        "conv_id", "turn", "role", "text", F.expr("try_variant_get(try_parse_json(text), '$.id', 'string')").alias("id")
-    ).where("id IS NOT NULL")
-    # One aggregation keeps the first message of each kind for an id, so repeated ids gather nowhere.
-    first = parsed.groupBy("conv_id", "id").agg(
-        *[F.min(F.when(F.col("role") == role, order)).alias(role) for role in ("tool_call", "tool_result")],
-        F.count_distinct(F.when(F.col("role") == "tool_call", order)).alias("times"),
-    ).where("tool_call IS NOT NULL")
-    calls = first.select(
-        "conv_id", "id", "times",
-        F.expr("nullif(tool_call.at, 4611686018427387904L)").alias("turn"),
+        "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(2**62)).alias("at"), "role", "text",
+        F.expr("try_variant_get(try_parse_json(text), '$.id', 'string')").alias("id"),
+    ).where("id IS NOT NULL").distinct()
+    same = Window.partitionBy("conv_id", "id", "role").orderBy("at", "text")
+    numbered = parsed.select("*", F.row_number().over(same).alias("n"), F.lead("at").over(same).isNotNull().alias("more"))
+    message = F.struct("at", "text", (F.col("more") | (F.col("n") > 1)).alias("repeated"))
+    pairs = numbered.groupBy("conv_id", "id", "n").agg(
+        *[F.min(F.when(F.col("role") == role, message)).alias(role) for role in ("tool_call", "tool_result")]
+    )
+    linked = pairs.select(
+        "conv_id", "id", "n",
+        F.expr("tool_call IS NOT NULL").alias("called"),
+        F.expr("coalesce(tool_call, tool_result).repeated").alias("repeated"),
+        F.expr("nullif(coalesce(tool_call, tool_result).at, 4611686018427387904L)").alias("turn"),
         F.expr("parse_json(tool_call.text)").alias("call"),
         F.expr("variant_get(parse_json(tool_result.text), '$.content')").alias("content"),
     ).select(
-        "conv_id", "id", "times", "turn", "content",
+        "conv_id", "id", "n", "called", "repeated", "turn", "content",
         F.expr("try_variant_get(call, '$.name', 'string')").alias("name"),
         F.expr("try_variant_get(call, '$.after', 'string')").alias("after"),
         F.expr("variant_get(call, '$.arguments')").alias("arguments"),
     )
-    calls = calls.withColumn("names", F.expr("map_keys(try_variant_get(arguments, '$', 'map<string,variant>'))"))
-    depths = _depths(calls)
-    linked = calls.join(depths, ["conv_id", "id"])
-    more = "array_compact(array(if(times > 1, 'id is repeated', NULL), if(depth IS NULL, 'waits for itself', NULL)))"
+    linked = linked.withColumn("names", F.expr("map_keys(try_variant_get(arguments, '$', 'map<string,variant>'))"))
+    # A call is known by its id and its number among the calls of that id.
+    depths = _depths(linked.where("called").select(
+        "conv_id", F.struct("id", "n").alias("id"), F.expr("if(after IS NULL, NULL, struct(after AS id, 1 AS n))").alias("after")
+    )).select("conv_id", "id.id", "id.n", "depth")
+    linked = linked.join(depths, ["conv_id", "id", "n"], "left")
+    more = "array_compact(array(if(repeated, 'id is repeated', NULL), if(called AND depth IS NULL, 'waits for itself', NULL)))"
     return linked.select(
         "conv_id", "depth", "turn", "id",
-        F.expr(f"concat({argument_errors(schemas)}, {more})").alias("errors"),
+        F.expr(f"concat(if(called, {argument_errors(schemas)}, array('no call')), {more})").alias("errors"),
         F.expr("to_json(named_struct('arguments', arguments, 'content', content, 'id', id, 'name', name), map('ignoreNullFields', 'false'))").alias("json"),
     )

@@ -125,6 +125,29 @@ def test_tool_calls_are_ordered_and_validated(spark):
     assert second.json == '{"arguments":{"x":1,"y":"2"},"content":3,"id":"b","name":"add"}'
 
 
+def test_repeated_calls_and_results_without_a_call_are_rows(spark):
+    # Made up for this test.
+    messages = [
+        (1, 0, "tool_result", '{"id":"lost","content":"no one asked"}'),
+        (1, 1, "tool_call", '{"id":"a","name":"add","arguments":{"x":1}}'),
+        (1, 1, "tool_call", '{"id":"a","name":"add","arguments":{"x":1}}'),
+        (1, 2, "tool_result", '{"id":"a","content":10}'),
+        (1, 3, "tool_call", '{"id":"a","name":"add","arguments":{"x":2},"after":"a"}'),
+        (1, 4, "tool_result", '{"id":"a","content":20}'),
+        (1, 5, "tool_result", '{"id":"a","content":30}'),
+        (1, 6, "tool_call", '{"id":"c","name":"add","arguments":{"x":3},"after":"c"}'),
+    ]
+    docs = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")
+    found = tool_calls.link_tool_calls(docs, {"add": {"x": ("integer", True)}}).orderBy("turn").collect()
+    assert [(r.turn, r.depth, r.id, r.errors, r.json) for r in found] == [
+        (0, None, "lost", ["no call"], '{"arguments":null,"content":"no one asked","id":"lost","name":null}'),
+        (1, 0, "a", ["id is repeated"], '{"arguments":{"x":1},"content":10,"id":"a","name":"add"}'),
+        (3, 1, "a", ["id is repeated"], '{"arguments":{"x":2},"content":20,"id":"a","name":"add"}'),
+        (5, None, "a", ["no call", "id is repeated"], '{"arguments":null,"content":30,"id":"a","name":null}'),
+        (6, None, "c", ["waits for itself"], '{"arguments":{"x":3},"content":null,"id":"c","name":"add"}'),
+    ]
+
+
 def test_grammar_marks_clauses():
     count = toxicity.ToxicityModel(frozenset(["blorg*"])).counter()
     assert count("the blorgish day") == [1, 0, 0, 0, 0]
