@@ -3,9 +3,9 @@
 An item counts as leaked into a text if the text holds at least 80 % of the item's distinct
 five-word shingles.  ASCII case and punctuation are ignored.
 
-The search is asymmetric, since an item is tiny beside a long text.  Items are partitioned by
-their number of shingles, and each partition has its own MinHash sketch length: the ``k`` smallest
-hashes of an item of ``n`` shingles, with ``k = n - ceil(0.8 n) + 1``.  A text that holds 80 % of
+The search is asymmetric, since an item is tiny beside a long text.  It is an exact prefix search:
+all items share one sorted index of their sketches.  An item of ``n`` shingles has its ``k``
+smallest hashes as its sketch, with ``k = n - ceil(0.8 n) + 1``.  A text that holds 80 % of
 the item misses at most ``k - 1`` of its shingles, so it holds at least one of the sketch, and no
 leak can be missed.  Texts that hit a sketch are verified on the item's full shingle set.
 
