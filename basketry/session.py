@@ -87,6 +87,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as compressed Parquet to the shared work folder and read it back.
+
+    Cuts the lineage as ``checkpoint`` does, but takes a fraction of its space for long texts and
+    arrays, and later steps read only the columns that they use.
+    """
+    path = _join(work_dir(df.sparkSession), "tables", uuid.uuid4().hex)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def hadoop_path(spark: SparkSession, path: str):
     """A Hadoop path and its file system, as (path, file system)."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
