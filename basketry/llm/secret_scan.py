@@ -17,7 +17,6 @@ random too, but known for what they are.  They count as random only as the value
 
 from __future__ import annotations
 
-import base64
 import os
 import re
 from collections.abc import Iterator
@@ -27,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.byte_vocabulary import byte_encoding
 from basketry.session import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
@@ -34,9 +34,6 @@ BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 CHARS_PER_TOKEN = 2.0
 
-# How the vocabulary's authors split a text before they merge bytes.
-_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # Each pattern and the shortest text that its last group may have.
 _PATTERNS = {
     "assign": (re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([a-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE), 8),
@@ -61,11 +58,7 @@ def ranks_path() -> str:
 
 @lru_cache(maxsize=1)
 def _encoding(path: str):
-    import tiktoken
-
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    return byte_encoding(path)
 
 
 def chars_per_token(text: str, path: str) -> float:

@@ -16,26 +16,29 @@ then remembered; a text is the sum of its units.
 from __future__ import annotations
 
 import hashlib
-import json
 import os
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.byte_vocabulary import byte_encoding
 from basketry.llm.piece_encoding import model_path
-from basketry.session import checkpoint, read_table
+from basketry.session import checkpoint, read_table, stored
 
 BYTE_FILE = "byte_bpe_50k.json"
-#: Irregular pairs that make up at least one in MAX_FREQUENT of all (pair, document) rows are sent to all tasks.
+#: Irregular pairs that make up at least one in MAX_FREQUENT of all (pair, text) rows are sent to all tasks.
 MAX_FREQUENT = 500_000
 _TEXTS = 500
-_UNITS = re.compile(r" [^\s\u180e]++(?= |\Z)| (?s:.*?)[^\s\u180e](?= )| (?s:.*)")
+_JOINED = 64
+_UNITS = re.compile(r" \S++(?= |\Z)| (?s:.*?)\S(?= )| (?s:.*)")
 
 
 def byte_vocabulary_path() -> str:
@@ -43,44 +46,43 @@ def byte_vocabulary_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], BYTE_FILE)
 
 
-def _byte_of_char() -> dict[str, int]:
-    """Byte-level vocabularies write visible Latin-1 characters as they are, and the n-th other byte as character 256 + n."""
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(others)}
-
-
 @dataclass
 class AlignedTexts:
     """Token counts of each text, and the pairs of each text with their number of links, by text."""
 
     totals: np.ndarray  # a row for each text: tokens of A, of B, groups, links
-    texts: np.ndarray
+    written: list[str]  # groups by decimal ids
+    bounds: np.ndarray  # of each text's pairs
     pairs: np.ndarray  # id of A times B's size, plus id of B
     links: np.ndarray
-    written: list[str]
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers starts[i] to starts[i] + sizes[i] - 1, for all i."""
+    return np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)
+
+
+def _joined(texts: pa.Array, stops: np.ndarray, separator: str) -> pa.Array:
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(np.concatenate(([0], stops)), pa.int32()), texts), separator)
 
 
 class TokenAligner(dict):
     """Maps a unit to its number; remembers what is known of each unit."""
 
-    REMEMBERED = 250_000
+    REMEMBERED = 400_000
     LONGEST = 64
 
     def __init__(self, byte_path: str, piece_path: str):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
 
         super().__init__()
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
-        self.a = Tokenizer.from_file(byte_path)
-        self.a.encode_special_tokens = True
+        self.a = byte_encoding(byte_path)
         self.b = SentencePieceProcessor(model_file=piece_path)
-        self._require_separable()
-        chars = _byte_of_char()
-        names = [self.a.id_to_token(i) or "" for i in range(self.a.get_vocab_size())]
-        self.bytes_a = [bytes(map(chars.__getitem__, n)) if set(n) <= chars.keys() else n.encode() for n in names]
         pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
+        probe = "ﬁ  ™ a "
+        if self.b.normalize(probe) != "▁" + probe.replace(" ", "▁") or any(re.search("[^▁]▁", p) for p in pieces):
+            raise ValueError("the model must leave texts as they are and never join a space to what is before it")
+        self.bytes_a = [self.a.decode_single_token_bytes(i) for i in range(self.a.n_vocab)]
         self.bytes_b = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
         self.lengths = [np.array([len(x) for x in table]) for table in (self.bytes_a, self.bytes_b)]
         self.size = len(pieces)
@@ -89,87 +91,81 @@ class TokenAligner(dict):
         self.same = np.array([ids.get(x, -1) for x in self.bytes_a])
         self._forget()
 
-    def _require_separable(self) -> None:
-        before = json.loads(self.a.to_str())
-        probe = "ﬁ  ™ a "
-        crossing = any(re.search("[^▁]▁", self.b.id_to_piece(i)) for i in range(self.b.get_piece_size()))
-        if (before["pre_tokenizer"] or {}).get("type") != "ByteLevel" or before["normalizer"]:
-            raise ValueError("tokenizer A must be a byte-level vocabulary that leaves texts as they are")
-        if self.b.normalize(probe) != "▁" + probe.replace(" ", "▁") or crossing:
-            raise ValueError("tokenizer B must leave texts as they are and never join a space to what is before it")
-
     def _forget(self) -> None:
         self.clear()
-        self.totals = np.zeros((1024, 4), np.int64)  # no groups: the unit can't be aligned
-        self.pairs: list[np.ndarray] = []
+        self.totals = np.zeros((0, 4), np.int64)  # no groups: the unit doesn't come back byte by byte
+        self.starts = self.pairs = np.zeros(0, np.int64)
         self.written: list[str] = []
 
+    def _encoded(self, units: list[str]) -> Iterator[tuple[list[str], list[int], list[int]]]:
+        """Units with their ids; many are encoded as one text, since none joins the next if it ends with no space."""
+        closed, ending = ([u for u in units if u[-1].isspace() == last] for last in (False, True))
+        todo = [closed[i : i + _JOINED] for i in range(0, len(closed), _JOINED)] + [[u] for u in ending]
+        for some in todo:
+            text = "".join(some)
+            a = self.a.encode_ordinary(text)
+            b = self.b.encode(text[1:]) if len(text) > 1 else [self.b.piece_to_id("▁")]  # the model puts a space first
+            if b"".join(map(self.bytes_b.__getitem__, b)) == text.encode():
+                yield some, a, b
+            elif len(some) > 1:
+                todo += [[u] for u in some]
+            else:
+                yield some, [], []
+
     def _learn(self, units: list[str]) -> None:
         """Encode and align units that aren't known yet."""
-        a = [e.ids for e in self.a.encode_batch_fast(units, add_special_tokens=False)]
-        b = self.b.encode([u[1:] for u in units], num_threads=1)  # the model puts a space first
-        mark = self.b.piece_to_id("▁")
-        b = [ids if len(u) > 1 else [mark] for u, ids in zip(units, b, strict=True)]
-        plain = [u.encode() for u in units]
-        sound = [
-            u == b"".join(map(self.bytes_a.__getitem__, x)) == b"".join(map(self.bytes_b.__getitem__, y))
-            for u, x, y in zip(plain, a, b, strict=True)
-        ]
-        a, b = ([ids if ok else [] for ids, ok in zip(side, sound, strict=True)] for side in (a, b))
-        stops = np.cumsum([len(u) if ok else 0 for u, ok in zip(plain, sound, strict=True)])
-        n_a, n_b = np.array([len(x) for x in a]), np.array([len(x) for x in b])
-        ids_a, ids_b = (np.array([i for ids in side for i in ids], np.int64) for side in (a, b))
+        encoded = list(self._encoded(units))
+        units = [u for some, _, _ in encoded for u in some]
+        stops = np.cumsum([len(u.encode()) if a else 0 for some, a, _ in encoded for u in some])
+        ids_a, ids_b = (np.fromiter(chain.from_iterable(e[k] for e in encoded), np.int64) for k in (1, 2))
         ends_a, ends_b = (np.cumsum(size[ids]) for size, ids in zip(self.lengths, (ids_a, ids_b), strict=True))
         # Between two neighbouring ends, of either tokenizer, lies the overlap of exactly one token of each.
-        cuts, common = np.union1d(ends_a, ends_b), np.intersect1d(ends_a, ends_b)
+        cuts, ending = np.unique(np.concatenate((ends_a, ends_b)), return_counts=True)
+        common = cuts[ending == 2]
         pairs = ids_a[np.searchsorted(ends_a, cuts)] * self.size + ids_b[np.searchsorted(ends_b, cuts)]
-        links, groups = np.searchsorted(cuts, stops, "right"), np.searchsorted(common, stops, "right")
-        first = len(self.pairs)
-        if len(self.totals) < first + len(units):
-            self.totals = np.concatenate((self.totals, np.zeros((len(self.totals) + len(units), 4), np.int64)))
-        self.totals[first : first + len(units)] = np.stack((n_a, n_b, np.diff(groups, prepend=0), np.diff(links, prepend=0)), 1)
-        self.pairs += np.split(pairs, links[:-1])
-        group_a = np.searchsorted(ends_a, common, "right").tolist()
-        group_b = np.searchsorted(ends_b, common, "right").tolist()
-        names_a, names_b = list(map(str, ids_a.tolist())), list(map(str, ids_b.tolist()))
-        texts, i, j = [], 0, 0
-        for x, y in zip(group_a, group_b, strict=True):
-            texts.append(f"{names_a[i]}|{names_b[j]}" if x - i == y - j == 1 else f"{','.join(names_a[i:x])}|{','.join(names_b[j:y])}")
-            i, j = x, y
-        at = [0, *groups.tolist()]
-        self.written += [";".join(texts[x:y]) for x, y in zip(at[:-1], at[1:], strict=True)]
-        self.update(zip(units, range(first, first + len(units)), strict=True))
-
-    def align(self, texts: list[str | None], write: bool = False) -> AlignedTexts:
+        tokens_a, tokens_b, groups, links = (np.searchsorted(ends, stops, "right") for ends in (ends_a, ends_b, common, cuts))
+        counts = np.diff(np.stack((tokens_a, tokens_b, groups, links), 1), axis=0, prepend=0)
+        self.totals = np.concatenate((self.totals, counts))
+        self.starts = np.concatenate((self.starts, len(self.pairs) + links - counts[:, 3]))
+        self.pairs = np.concatenate((self.pairs, pairs))
+        sides = [
+            _joined(pa.array(ids).cast(pa.string()), np.searchsorted(ends, common, "right"), ",")
+            for ids, ends in ((ids_a, ends_a), (ids_b, ends_b))
+        ]
+        self.update(zip(units, range(len(self.written), len(self.totals)), strict=True))
+        self.written += _joined(pc.binary_join_element_wise(*sides, "|"), groups, ";").to_pylist()
+
+    def align(self, texts: list[str | None]) -> AlignedTexts:
         """Align whole texts; one that a tokenizer doesn't give back byte by byte has no tokens."""
-        if len(self.pairs) > self.REMEMBERED:  # forgets, to bound memory
+        if len(self.written) > self.REMEMBERED:  # forgets, to bound memory
             self._forget()
         units = [_UNITS.findall(" " + t) if t else [] for t in texts]
-        if new := list({u for found in units for u in found if u not in self}):
+        if new := list(set(chain.from_iterable(units)) - self.keys()):
             self._learn(new)
-        numbers = [np.fromiter(map(self.__getitem__, found), np.int64, len(found)) for found in units]
-        whole = [bool(self.totals[n, 2].all()) for n in numbers]
-        numbers = [n if ok else n[:0] for n, ok in zip(numbers, whole, strict=True)]
-        totals = np.array([self.totals[n].sum(0) for n in numbers]).reshape(-1, 4)
-        written = [";".join(map(self.written.__getitem__, n.tolist())) for n in numbers] if write else []
-        text = np.repeat(np.arange(len(texts)), [len(n) for n in numbers])
+        number = np.fromiter(map(self.__getitem__, chain.from_iterable(units)), np.int64)
+        text = np.repeat(np.arange(len(texts)), [len(u) for u in units])
+        whole = np.ones(len(texts), bool)
+        whole[text[self.totals[number, 2] == 0]] = False
+        number, text = number[whole[text]], text[whole[text]]
+        bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+        totals = np.diff(np.concatenate((np.zeros((1, 4), np.int64), np.cumsum(self.totals[number], 0)))[bounds], axis=0)
+        names = list(map(self.written.__getitem__, number.tolist()))
+        written = [";".join(names[a:b]) for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
         # Equal units of a text first, then equal pairs.
-        found, times = np.unique(text * len(self.pairs) + np.concatenate([*numbers, np.zeros(0, np.int64)]), return_counts=True)
-        text, number = np.divmod(found, max(len(self.pairs), 1))
+        known, width = max(len(self.written), 1), len(self.same) * self.size
+        found, times = np.unique(text * known + number, return_counts=True)
+        text, number = np.divmod(found, known)
         size = self.totals[number, 3]
-        pairs = np.concatenate([*map(self.pairs.__getitem__, number.tolist()), np.zeros(0, np.int64)])
-        width = len(self.same) * self.size
-        keys = np.repeat(text, size) * width + pairs
-        order = np.argsort(keys, kind="stable")
+        keys = np.repeat(text, size) * width + self.pairs[_runs(self.starts[number], size)]
+        order = np.argsort(keys)
         keys = keys[order]
         first = np.flatnonzero(np.diff(keys, prepend=-1))
         links = np.add.reduceat(np.repeat(times, size)[order], first) if len(keys) else keys
-        text, pairs = np.divmod(keys[first], width)
         for unit in new:
             if len(unit) > self.LONGEST:  # hardly ever comes again
-                number = self.pop(unit)
-                self.pairs[number], self.written[number] = pairs[:0].copy(), ""
-        return AlignedTexts(totals, text, pairs, links, written)
+                self.written[self.pop(unit)] = ""
+        text, pairs = np.divmod(keys[first], width)
+        return AlignedTexts(totals, written, np.searchsorted(text, np.arange(len(texts) + 1)), pairs, links)
 
 
 @lru_cache(maxsize=1)
@@ -181,6 +177,10 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (b.slice(i, _TEXTS) for b in batches for i in range(0, b.num_rows, _TEXTS))
 
 
+def _lists(bounds: np.ndarray, values: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values))
+
+
 def token_groups(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The groups of every whole text: the id column and ``groups``, such as ``a1,a2|b1;a3|b2,b3`` by decimal ids.
 
@@ -190,13 +190,37 @@ def token_groups(docs: DataFrame, byte_path: str, piece_path: str, id_column: st
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_path, piece_path)
         for part in _slices(batches):
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(aligner.align(part.column(1).to_pylist(), True).written, pa.string())], ["id", "groups"])
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(aligner.align(part.column(1).to_pylist()).written, pa.string())], ["id", "groups"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
     return rows.mapInArrow(write, f"id {kind}, groups string").withColumnRenamed("id", id_column)
 
 
+def linked_pairs(docs: DataFrame, byte_path: str, piece_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Align every whole text: ``row`` (a number), ``id``, the four token counts, ``groups_sha256``, and two
+    arrays: ``pairs`` (id of A times B's size, plus id of B; each once) and ``links`` (how often each is linked)."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner = _aligner(byte_path, piece_path)
+        for part in _slices(batches):
+            found = aligner.align(part.column(2).to_pylist())
+            digests = [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in found.written]
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0), part.column(1), *map(pa.array, found.totals.T), pa.array(digests, pa.string()),
+                 _lists(found.bounds, found.pairs), _lists(found.bounds, found.links)],
+                ["row", "id", *_COUNTS, "groups_sha256", "pairs", "links"],
+            )
+
+    kind = docs.schema[id_column].dataType.simpleString()
+    numbers = ", ".join(f"{c} bigint" for c in _COUNTS)
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
+    return rows.mapInArrow(align, f"row bigint, id {kind}, {numbers}, groups_sha256 string, pairs array<bigint>, links array<bigint>")
+
+
+_COUNTS = ("n_a", "n_b", "n_groups", "n_links")
+
+
 @dataclass
 class PairCounts:
     """In how many texts each pair of ids is linked."""
@@ -209,28 +233,25 @@ class PairCounts:
     best: np.ndarray  # by id of A: the texts of its most frequent pair
 
 
-def count_pairs(texts: DataFrame, byte_path: str, piece_path: str) -> PairCounts:
-    """Count over the column ``text`` in how many rows each pair is linked."""
+def count_pairs(linked: DataFrame, same: np.ndarray, size: int) -> PairCounts:
+    """Count in how many rows of ``linked`` each pair is; ``same`` gives for each id of A the id of B with its bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(byte_path, piece_path)
-        regular = np.zeros(len(aligner.same), np.int64)
-        for part in _slices(batches):
-            pairs = aligner.align(part.column(0).to_pylist()).pairs
-            a = pairs // aligner.size
-            exact = aligner.same[a] == pairs % aligner.size
+        regular = np.zeros(len(same), np.int64)
+        for batch in batches:
+            pairs = batch.column(0).flatten().to_numpy()
+            a = pairs // size
+            exact = same[a] == pairs % size
             regular += np.bincount(a[exact], minlength=len(regular))
             found, n = np.unique(pairs[~exact], return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["pair", "texts"])
         seen = np.flatnonzero(regular)
         yield pa.RecordBatch.from_arrays([pa.array(-1 - seen), pa.array(regular[seen])], ["pair", "texts"])
 
-    size = _aligner(byte_path, piece_path).size
-    counted = texts.select(F.col("text").cast("string")).mapInArrow(count, "pair bigint, texts bigint")
-    counted = checkpoint(counted.groupBy("pair").agg(F.sum("texts").alias("texts")))
+    counted = checkpoint(linked.select("pairs").mapInArrow(count, "pair bigint, texts bigint").groupBy("pair").agg(F.sum("texts").alias("texts")))
     # Negative numbers are the ids of A from the tasks' vectors.
     sums = counted.where("pair < 0").toArrow()
-    regular = np.zeros(len(_aligner(byte_path, piece_path).same), np.int64)
+    regular = np.zeros(len(same), np.int64)
     regular[-1 - sums["pair"].to_numpy()] = sums["texts"].to_numpy()
     irregular = counted.where("pair >= 0")
     limit = (irregular.agg(F.sum("texts")).first()[0] or 0) // MAX_FREQUENT + 1
@@ -250,52 +271,41 @@ def align_texts(docs: DataFrame, byte_path: str, piece_path: str, id_column: str
     over all links the number of texts with their pair; ``groups_sha256``, the digest of the text's
     ``token_groups``.  A text without groups has zeros and an empty digest; repeated rows count again.
     """
-    rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-    counts = count_pairs(rows, byte_path, piece_path)
-    size = _aligner(byte_path, piece_path).size
-    known = (counts.regular, counts.frequent, counts.frequent_texts, counts.best)
-    shared = docs.sparkSession.sparkContext.broadcast(known)
+    aligner = _aligner(byte_path, piece_path)
+    same, size = aligner.same, aligner.size
+    linked = stored(linked_pairs(docs, byte_path, piece_path, id_column, text_column))
+    counts = count_pairs(linked, same, size)
+    shared = docs.sparkSession.sparkContext.broadcast((same, counts.regular, counts.frequent, counts.frequent_texts, counts.best))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _aligner(byte_path, piece_path)
-        regular, frequent, frequent_texts, best = shared.value
+        same, regular, frequent, frequent_texts, best = shared.value
         for part in _slices(batches):
-            found = aligner.align(part.column(2).to_pylist(), True)
-            a = found.pairs // size
-            exact = aligner.same[a] == found.pairs % size
-            at = np.minimum(np.searchsorted(frequent, found.pairs), max(len(frequent) - 1, 0))
-            often = frequent[at] == found.pairs if len(frequent) else np.zeros(len(at), bool)
+            pairs, links = (part.column(k).flatten().to_numpy() for k in (1, 2))
+            bounds = np.concatenate(([0], np.cumsum(pc.list_value_length(part.column(1)).to_numpy())))
+            a = pairs // size
+            exact = same[a] == pairs % size
+            at = np.minimum(np.searchsorted(frequent, pairs), max(len(frequent) - 1, 0))
+            often = frequent[at] == pairs if len(frequent) else np.zeros(len(at), bool)
             texts = np.where(exact, regular[a], 0)
             texts[often] = frequent_texts[at[often]]
-            sums = [np.zeros(part.num_rows, np.int64) for _ in range(2)]
-            np.add.at(sums[0], found.texts, found.links * ((texts == best[a]) & (texts > 0)))
-            np.add.at(sums[1], found.texts, found.links * texts)
             rare = ~(exact | often)
-            bounds = np.searchsorted(found.texts[rare], np.arange(part.num_rows + 1)).astype(np.int32)
-            lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(x[rare])) for x in (found.pairs, found.links)]
-            digests = [hashlib.sha256(w.encode()).hexdigest() if w else "" for w in found.written]
+            best_links, weighted, rares = (
+                np.concatenate(([0], np.cumsum(x)))[bounds] for x in (links * ((texts == best[a]) & ~rare), links * texts, rare)
+            )
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), part.column(1), *map(pa.array, (*found.totals.T, *sums)), pa.array(digests, pa.string()), *lists],
-                ["row", "id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "pairs", "links"],
+                [part.column(0), pa.array(np.diff(best_links)), pa.array(np.diff(weighted)), _lists(rares, pairs[rare]), _lists(rares, links[rare])],
+                ["row", "n_best", "count_sum", "pairs", "links"],
             )
 
-    kind = rows.schema["id"].dataType.simpleString()
-    numbers = ", ".join(f"{c} bigint" for c in ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"))
-    aligned = rows.select(F.monotonically_increasing_id().alias("row"), "id", "text")
-    aligned = checkpoint(aligned.mapInArrow(weigh, f"row bigint, id {kind}, {numbers}, groups_sha256 string, pairs array<bigint>, links array<bigint>"))
+    weighed = linked.select("row", "pairs", "links").mapInArrow(weigh, "row bigint, n_best bigint, count_sum bigint, pairs array<bigint>, links array<bigint>")
+    weighed = stored(weighed)
     # Rare pairs find their counts by a join; none of them makes up more than one in MAX_FREQUENT rows.
     best = docs.sparkSession.createDataFrame(pa.table({"a": np.arange(len(counts.best)), "best": counts.best}))
     rare = counts.irregular.where(F.col("texts") < counts.limit).withColumn("a", F.expr(f"pair DIV {size}")).join(F.broadcast(best), "a")
-    links = aligned.select("row", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select("row", F.col("x.pairs").alias("pair"), F.col("x.links").alias("links"))
-    added = links.join(rare, "pair").groupBy("row").agg(
-        F.sum(F.expr("IF(texts = best, links, 0)")).alias("more_best"), F.sum(F.col("links") * F.col("texts")).alias("more")
-    )
-    joined = aligned.drop("pairs", "links").join(added, "row", "left")
-    return joined.select(
-        F.col("id").alias(id_column), "n_a", "n_b", "n_groups", "n_links",
-        (F.col("n_best") + F.coalesce("more_best", F.lit(0))).alias("n_best"),
-        (F.col("count_sum") + F.coalesce("more", F.lit(0))).alias("count_sum"), "groups_sha256",
-    )
+    links = weighed.select("row", F.explode(F.arrays_zip("pairs", "links")).alias("x")).select("row", F.col("x.pairs").alias("pair"), F.col("x.links").alias("links"))
+    added = links.join(rare, "pair").select("row", F.expr("IF(texts = best, links, 0)").alias("n_best"), (F.col("links") * F.col("texts")).alias("count_sum"))
+    weights = weighed.select("row", "n_best", "count_sum").union(added).groupBy("row").agg(F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
+    return linked.join(weights, "row").select(F.col("id").alias(id_column), *_COUNTS, "n_best", "count_sum", "groups_sha256")
 
 
 def align_documents(spark: SparkSession, sf_dir: str, byte_path: str | None = None, piece_path: str | None = None) -> DataFrame:

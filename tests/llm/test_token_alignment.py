@@ -4,10 +4,14 @@ import hashlib
 from collections import Counter
 
 import pytest
+from tokenizers import Tokenizer
 
 from basketry.llm import token_alignment
 from basketry.llm.piece_encoding import model_path
 
+LIBRARY = Tokenizer.from_file(token_alignment.byte_vocabulary_path())
+LIBRARY.encode_special_tokens = True
+
 TEXTS = [
     "", None, " ", "a ", "a  ", "\n\n a  b", "a\n  b", "aaaa aaa aa aaa", "<|endoftext|> it's 'll <s>", "日本語 \U0001f600é", "x　y z\x1c a\x85 b",
     "a mark ▁ that can't come back", "unbelievably long-winded words, 12345 of them", "unbelievably long-winded words, 12345 of them",
@@ -25,7 +29,7 @@ def _ends(parts):
 
 def _aligned(text, aligner):
     """Links and written groups of one text, encoded as a whole."""
-    a = aligner.a.encode(" " + text, add_special_tokens=False).ids
+    a = LIBRARY.encode(" " + text, add_special_tokens=False).ids
     b = aligner.b.encode(text)
     parts = [aligner.bytes_a[i] for i in a], [aligner.bytes_b[i] for i in b]
     if not text or not all(b"".join(p) == (" " + text).encode() for p in parts):
@@ -71,7 +75,7 @@ def test_alignment_matches_whole_texts(spark, monkeypatch, most):
 def test_units_are_forgotten_without_changing_results(monkeypatch):
     monkeypatch.setattr(token_alignment.TokenAligner, "REMEMBERED", 3)
     aligner = token_alignment.TokenAligner(token_alignment.byte_vocabulary_path(), model_path())
-    first, _, again = (aligner.align(["some words here", "more words"], True) for _ in range(3))
+    first, _, again = (aligner.align(["some words here", "more words"]) for _ in range(3))
     assert first.written == again.written and (first.totals == again.totals).all()
 
 
