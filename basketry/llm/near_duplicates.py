@@ -6,9 +6,10 @@
    target recall.  Texts are shuffled on their band hashes.
 3. In a bucket, each text is compared with a leader, another one in each band, and verified on the
    full shingle sets.  A group of n near copies so costs about n comparisons a band, not n squared.
-4. Verified links join texts into classes.  Buckets that still hold several classes are compared
-   again with their best-linked text as leader, and then all texts in one bucket but in different
-   classes are compared in blocks.  So no link that could join two classes is left out.
+   Texts with too few shingles of their own for the threshold are left out before texts are fetched.
+4. Verified links join texts into classes.  Where a bucket still holds several classes, their texts
+   are compared in blocks, and the classes that turn out to be linked become one.  So no link that
+   could join two classes is left out.
 5. To count links, all texts of a class are compared with each other, in blocks as well.
 """
 
@@ -20,11 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from basketry.llm.text_blocks import Words, mix
-from basketry.session import checkpoint, read_table
+from basketry.session import checkpoint, read_table, stored
 
 THRESHOLD = 0.8
 RECALL = 0.999
@@ -42,8 +43,8 @@ def _text_hash(text: str) -> Column:
     return F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
 
 
-def _band_hashes(texts: pa.Array, bands: int, rows: int) -> pa.Array:
-    """For each text a list of bucket numbers, one a band; none for a text without words."""
+def _signatures(texts: pa.Array, bands: int, rows: int) -> tuple[pa.Array, pa.Array]:
+    """For each text the number of its different shingles, and a list of bucket numbers, one a band; none for a text without words."""
     hashes, bounds = Words(texts).shingles()
     full = np.flatnonzero(np.diff(bounds))
     keys = np.random.default_rng(7).integers(1, 2**63, (bands, rows, 2), dtype=np.uint64) | np.uint64(1)
@@ -54,24 +55,25 @@ def _band_hashes(texts: pa.Array, bands: int, rows: int) -> pa.Array:
             found[:, band] = mix(found[:, band] + smallest + np.uint64(band))
     sizes = np.zeros(len(texts), np.int32)
     sizes[full] = bands
-    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(found.ravel().view(np.int64)))
+    different = [len(np.unique(hashes[a:b])) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
+    buckets = pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()), pa.array(found.ravel().view(np.int64)))
+    return pa.array(different, pa.int64()), buckets
 
 
 def signatures(docs: DataFrame, id_column: str, text_column: str, threshold: float, recall: float) -> DataFrame:
-    """One row per document: id, ``node`` (hash of its text) and ``buckets``."""
+    """One row per document: id, ``node`` (hash of its text), ``size`` (different shingles) and ``buckets``."""
     bands = bands_for(threshold, recall)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, _TEXTS):
                 part = batch.slice(start, _TEXTS)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), _band_hashes(part.column(2), bands, ROWS_PER_BAND)], ["id", "node", "buckets"]
-                )
+                found = _signatures(part.column(2), bands, ROWS_PER_BAND)
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), *found], ["id", "node", "size", "buckets"])
 
     kind = docs.schema[id_column].dataType.simpleString()
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].cast("string").alias("text"))
-    return rows.select("id", _text_hash("text").alias("node"), "text").mapInArrow(sign, f"id {kind}, node bigint, buckets array<bigint>")
+    return rows.select("id", _text_hash("text").alias("node"), "text").mapInArrow(sign, f"id {kind}, node bigint, size bigint, buckets array<bigint>")
 
 
 def _similar(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
@@ -114,45 +116,35 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
-def _divided(members: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of the buckets that hold texts of several components: bucket, node, component."""
-    placed = members.join(components(links), "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
-    several = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    return placed.join(several.select("bucket"), "bucket")
+def _texts_of(docs: DataFrame, text_column: str, wanted: DataFrame) -> DataFrame:
+    """The text of each wanted node, once: node, text."""
+    # Copies are dropped before the shuffle, so no task gets all copies of one text.
+    texts = docs.select(_text_hash(text_column).alias("node"), docs[text_column].cast("string").alias("text"))
+    return texts.groupBy("node").agg(F.first("text").alias("text")).join(wanted, "node", "left_semi")
 
 
-def similarity_links(signed: DataFrame, docs: DataFrame, text_column: str, threshold: float) -> tuple[DataFrame, DataFrame]:
-    """Verified links that join different texts into classes (a < b, each pair once), and the texts by node.
-
-    These are enough to connect each class, but not all links inside it; ``link_counts`` counts those.
-    """
-    nodes = signed.groupBy("node").agg(F.first("buckets").alias("buckets"))
-    placed = nodes.select("node", F.explode("buckets").alias("bucket"))
+def text_classes(signed: DataFrame, docs: DataFrame, text_column: str, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """The ``component`` of each text that is similar to another one (node, component), and the texts that share a bucket."""
+    nodes = signed.groupBy("node").agg(F.first("buckets").alias("buckets"), F.first("size").alias("size"))
+    placed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     # XOR with the bucket number orders the texts of each bucket anew, so leaders differ by band.
-    leaders = placed.groupBy("bucket").agg(F.count("*").alias("n"), F.min(F.expr("node ^ bucket")).alias("first"))
-    leaders = leaders.where("n > 1").select("bucket", F.expr("first ^ bucket").alias("leader"))
-    members = checkpoint(placed.join(leaders, "bucket"))
-    wanted = members.select("node").distinct()
-    texts = docs.select(_text_hash(text_column).alias("node"), docs[text_column].cast("string").alias("text")).join(wanted, "node", "left_semi")
-    texts = checkpoint(texts.groupBy("node").agg(F.first("text").alias("text")))
-
-    def pairs(rows: DataFrame, left: str, right: str) -> DataFrame:
-        return rows.where(f"{left} != {right}").select(F.least(left, right).alias("a"), F.greatest(left, right).alias("b")).distinct()
-
-    tried = checkpoint(pairs(members, "leader", "node"))
-    links = checkpoint(_similar(tried, texts, threshold))
-    members = members.select("bucket", "node")
+    first = F.min(F.struct(F.expr("node ^ bucket").alias("order"), "size")).alias("first")
+    leaders = placed.groupBy("bucket").agg(F.count("*").alias("n"), first).where("n > 1")
+    leaders = leaders.select("bucket", F.expr("first.order ^ bucket").alias("leader"), F.col("first.size").alias("leader_size"))
+    members = stored(placed.join(leaders, "bucket"))
+    texts = stored(_texts_of(docs, text_column, members.select("node").distinct()))
 
-    # Again, with the text that has most links in each divided bucket.
-    divided = checkpoint(_divided(members, links))
-    degrees = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
-    best = divided.join(degrees, "node", "left").groupBy("bucket").agg(F.max(F.struct(F.coalesce("degree", F.lit(0)), "node", "component")).alias("best"))
-    joined = divided.join(best, "bucket").where("component != best.component").select("node", F.col("best.node").alias("leader"))
-    more = checkpoint(pairs(joined, "leader", "node").join(tried, ["a", "b"], "left_anti"))
-    links = checkpoint(links.union(_similar(more, texts, threshold)))
+    # Two sets can't be more similar than the smaller is large, as a share of the larger.
+    possible = F.least("size", "leader_size") >= F.lit(threshold) * F.greatest("size", "leader_size")
+    pairs = members.where(possible & (F.col("leader") != F.col("node"))).select(F.least("leader", "node").alias("a"), F.greatest("leader", "node").alias("b"))
+    found = components(_similar(pairs.distinct(), texts, threshold))
 
-    # What still lies in one bucket but in different components, in blocks.
-    return checkpoint(links.union(_links_between(_divided(members, links), texts, threshold)).distinct()), texts
+    labelled = members.select("bucket", "node").join(found, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("component"))
+    labelled = stored(labelled)
+    several = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    merged = components(_linked_components(labelled.join(several.select("bucket"), "bucket", "left_semi"), texts, threshold))
+    labels = labelled.select("node", "component").distinct().join(merged.toDF("component", "whole"), "component", "left")
+    return labels.select("node", F.coalesce("whole", "component").alias("component")), texts
 
 
 def _in_blocks(groups: DataFrame, key: str, texts: DataFrame) -> DataFrame:
@@ -180,55 +172,55 @@ def _similar_to(texts: pd.Series, chosen: np.ndarray, threshold: float) -> Itera
         yield u, common >= threshold * (sizes + sizes[u] - common)
 
 
-def _links_between(divided: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """Links between texts of one bucket and different components.
+def _linked_components(divided: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """The pairs (a, b) of different components with similar texts in one bucket.
 
-    A task compares one pair of blocks and returns links only, so pairs are never rows.
+    A task compares one pair of blocks and returns the linked components only, so pairs of texts are never rows.
     """
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        node, component, block = (group[c].to_numpy() for c in ("node", "component", "block"))
+        component, block = group["component"].to_numpy(), group["block"].to_numpy()
         largest = pd.Series(component).mode()[0]
         same_block = group["i"].iloc[0] == group["j"].iloc[0]
-        found = []
+        found = set()
         for u, near in _similar_to(group["text"], np.flatnonzero(component != largest), threshold):
             near = near & (component != component[u]) & (same_block | (block != block[u]))
-            found += [(min(node[u], v), max(node[u], v)) for v in node[near]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+            found |= {(min(component[u], v), max(component[u], v)) for v in np.unique(component[near])}
+        return pd.DataFrame(list(found), columns=["a", "b"], dtype="int64")
 
-    return _in_blocks(divided, "bucket", texts).groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint")
+    return _in_blocks(divided, "bucket", texts).groupBy("bucket", "i", "j").applyInPandas(compare, "a bigint, b bigint").distinct()
 
 
 def link_counts(nodes: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """To how many other texts of its component each text is similar: node, degree; none for a text on its own.
+    """How many documents with other texts of its component are similar to each text: node, degree.
 
-    Every two texts of a component are compared once.  A task returns one count per text.
+    A text on its own has no row.  Every two texts of a component are compared once, and a similar one
+    counts with all its copies.  A task returns one count per text.
     """
-    sizes = nodes.groupBy("component").agg(F.count("*").alias("size")).where("size > 1")
-    sized = checkpoint(nodes.select("component", "node").join(sizes, "component"))
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("size"), F.sum("copies").alias("all_copies")).where("size > 1")
+    sized = checkpoint(nodes.select("component", "node", "copies").join(sizes, "component"))
 
     def count(group: pd.DataFrame) -> pd.DataFrame:
-        block, i, j = group["block"].to_numpy(), group["i"].iloc[0], group["j"].iloc[0]
+        block, copies, i, j = group["block"].to_numpy(), group["copies"].to_numpy(), group["i"].iloc[0], group["j"].iloc[0]
         degrees = np.zeros(len(group), np.int64)
         for u, near in _similar_to(group["text"], np.flatnonzero(block == i), threshold):
             if i == j:
-                degrees[u] = near.sum() - 1  # without itself
+                degrees[u] = copies[near].sum() - copies[u]
             else:
                 near = near & (block == j)
-                degrees[u] += near.sum()
-                degrees += near
+                degrees[u] += copies[near].sum()
+                degrees[near] += copies[u]
         return pd.DataFrame({"node": group["node"], "degree": degrees})
 
-    larger = _in_blocks(sized.where("size > 2").drop("size"), "component", texts)
+    larger = _in_blocks(sized.where("size > 2").select("component", "node", "copies"), "component", texts)
     counted = larger.groupBy("component", "i", "j").applyInPandas(count, "node bigint, degree bigint")
     # Two texts form a component only by the link between them.
-    return sized.where("size = 2").select("node", F.lit(1).cast("long").alias("degree")).union(counted.groupBy("node").agg(F.sum("degree")))
+    return sized.where("size = 2").select("node", F.expr("all_copies - copies").alias("degree")).union(counted.groupBy("node").agg(F.sum("degree")))
 
 
-def _components_of_texts(signed: DataFrame, links: DataFrame) -> DataFrame:
+def _components_of_texts(signed: DataFrame, labels: DataFrame) -> DataFrame:
     """Each different text with its smallest id, its copies and its component, a text hash that names its class."""
-    nodes = signed.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    nodes = nodes.join(components(links), "node", "left")
+    nodes = signed.groupBy("node").agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).join(labels, "node", "left")
     return checkpoint(nodes.select("node", "first_id", "copies", F.coalesce("component", "node").alias("component")))
 
 
@@ -242,9 +234,9 @@ def near_duplicate_classes(docs: DataFrame, id_column: str = "doc_id", text_colu
     different texts of its class that are similar to it.  Null counts as empty; equal texts are always
     copies, also empty ones.  A text of one to four words has one shingle of all its words.
     """
-    signed = checkpoint(signatures(docs, id_column, text_column, threshold, recall))
-    links, texts = similarity_links(signed, docs, text_column, threshold)
-    nodes = _components_of_texts(signed, links)
+    signed = stored(signatures(docs, id_column, text_column, threshold, recall))
+    labels, texts = text_classes(signed, docs, text_column, threshold)
+    nodes = _components_of_texts(signed, labels)
     degrees = link_counts(nodes, texts, threshold)
     classes = nodes.groupBy("component").agg(F.min("first_id").alias("class_id"))
     known = nodes.join(classes, "component").join(degrees, "node", "left")
@@ -257,14 +249,18 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
 
     Documents without an id, or with the id of another one, stay like all others if their texts differ.
     """
-    signed = checkpoint(signatures(docs, id_column, text_column, THRESHOLD, RECALL))
-    links, _ = similarity_links(signed, docs, text_column, THRESHOLD)
-    nodes = _components_of_texts(signed, links)
+    signed = stored(signatures(docs, id_column, text_column, THRESHOLD, RECALL))
+    nodes = _components_of_texts(signed, text_classes(signed, docs, text_column, THRESHOLD)[0])
     best = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("best")
-    first = nodes.groupBy("component").agg(best).select(F.col("best.node").alias("_node"), F.col("best.first_id").alias("_id"))
-    marked = docs.withColumn("_node", _text_hash(text_column))
-    kept = marked.join(first, (marked["_node"] == first["_node"]) & marked[id_column].eqNullSafe(first["_id"]), "left_semi")
-    return kept.dropDuplicates(["_node"]).drop("_node")
+    name = "node"
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    first = nodes.groupBy("component").agg(best).select(F.col("best.node").alias(name))
+    # Ranking comes first: Spark then drops copies before the shuffle, and the join needs no other one.
+    order = Window.partitionBy(_text_hash(text_column)).orderBy(docs[id_column].isNull(), docs[id_column])
+    rank = f"{name}_rank"
+    kept = docs.withColumns({name: _text_hash(text_column), rank: F.row_number().over(order)}).where(F.col(rank) == 1)
+    return kept.join(first, name, "left_semi").drop(name, rank)
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:

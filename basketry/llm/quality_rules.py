@@ -37,6 +37,8 @@ RATIOS = {
 BINS = 8
 MIN_PRECISION = 0.9
 MIN_COVERED = 5
+#: Learning for a filter takes about this many labelled rows at most, so their ids can be sent to all tasks.
+LABELLED_ROWS = 200_000
 
 
 def text_statistics(texts: DataFrame, text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -214,15 +216,24 @@ def judge_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     return judged.select("doc_id", *STATISTICS[:5], "base_failed", "kept", "failed_rule")
 
 
+def _fitting_labels(labels: DataFrame) -> DataFrame:
+    """The labels to learn from: all, or about LABELLED_ROWS of them, chosen by a hash of the id."""
+    found = labels.select(labels["doc_id"].alias("labelled_id"), labels["quality"].alias("label")).where("label IS NOT NULL")
+    share = LABELLED_ROWS / max(found.count(), 1)
+    return found if share >= 1 else found.where(F.pmod(F.xxhash64("labelled_id"), F.lit(1 << 20)) < int(share * (1 << 20)))
+
+
 def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with all their columns.
 
-    Rules are learned from the rows that ``labels`` (doc_id, quality) covers.  A null or empty text fails.
+    Rules are learned from the rows that ``labels`` (doc_id, quality) covers, or from about LABELLED_ROWS
+    of them.  A null or empty text fails.
     """
-    # The texts of labelled rows are counted for learning; the filter then counts each text as it passes.
-    labelled = text_statistics(docs.join(labels.select("doc_id", "quality"), "doc_id"), keep=("doc_id", "quality"))
-    rules = learn_rules(checkpoint(labelled))
-    packed = docs.select(F.struct(*docs.columns).alias("_row"), docs["text"])
+    # The texts of labelled rows are counted for learning, where they lie; the filter then counts each text as it passes.
+    texts = docs.select(docs["doc_id"].alias("id"), docs["text"].alias("text"))
+    known = texts.join(F.broadcast(_fitting_labels(labels)), F.col("id") == F.col("labelled_id"))
+    rules = learn_rules(checkpoint(text_statistics(known, keep=("id", "label"))), "label", "id")
+    packed = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("_row"), docs["text"].alias("text"))
     judged = judge(text_statistics(packed, keep=("_row",)), rules)
     # Filtering on a generated column keeps the optimizer from copying the counts into the filter.
     passed = judged.select("_row", F.explode(F.array("kept")).alias("_kept"))

@@ -7,6 +7,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from basketry.llm import contamination, language_model, near_duplicates, personal_data, piece_encoding, quality_rules, token_counting, tool_calls, toxicity
 from basketry.llm.quality_scores import isotonic
@@ -59,8 +60,11 @@ def test_rules_drop_noise_and_keep_clean_texts(spark):
     clean = [(i, " ".join(f"w{(i * 7 + k) % 61}" for k in range(40)), 1) for i in range(60)]
     noise = [(100 + i, " ".join(f"w{(i * 5 + k) % 61}&&" for k in range(40)), 0) for i in range(40)]
     docs = spark.createDataFrame(clean + noise, "doc_id long, text string, quality int")
-    kept = quality_rules.keep_good_documents(docs.drop("quality"), docs.drop("text"))
+    labels = docs.drop("text")
+    kept = quality_rules.keep_good_documents(docs.withColumn("a.b", F.lit(1)).withColumn("label", F.lit("x")), labels)
+    assert kept.columns == ["doc_id", "text", "quality", "a.b", "label"]
     assert {r.doc_id for r in kept.collect()} == set(range(60))
+    assert quality_rules.keep_good_documents(docs.limit(0), labels).count() == 0
 
 
 def test_leaks_in_long_texts_are_found_and_others_left(spark):
@@ -78,7 +82,10 @@ def test_near_copies_share_a_class(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
     assert found == {5: 5, 6: 5, 7: 5, 8: 8, 9: 8, 10: 10, 11: 11}
-    assert {r.doc_id for r in near_duplicates.drop_near_duplicates(docs.union(docs)).collect()} == {5, 8, 10, 11}
+    kept = near_duplicates.drop_near_duplicates(docs.union(docs).selectExpr("*", "'own' AS node", "1 AS `a.b`"))
+    assert kept.columns == ["doc_id", "text", "node", "a.b"]
+    assert sorted((r.doc_id, r.node) for r in kept.collect()) == [(5, "own"), (8, "own"), (10, "own"), (11, "own")]
+    assert near_duplicates.drop_near_duplicates(docs.limit(0)).count() == near_duplicates.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
 def test_texts_without_own_id_stay(spark):
@@ -101,6 +108,12 @@ def test_all_links_of_near_copies_are_counted(spark, monkeypatch):
     assert found == dict(enumerate(links)) | {40: 1, 41: 1}
 
 
+def test_copies_of_a_similar_text_are_links_too(spark):
+    near = LONG.replace("word5x5 ", "other ", 1)
+    docs = spark.createDataFrame([(0, near), *[(i, LONG) for i in range(1, 4)]], "doc_id long, text string")
+    assert {r.n_links for r in near_duplicates.near_duplicate_classes(docs).collect()} == {3}
+
+
 def test_personal_data_is_found_and_replaced():
     text = "Mail a.b@example.com or +1 (202) 555-0143, host 10.0.0.300, card 4111 1111 1111 1111, password=abcdefgh1"
     spans = personal_data.find_spans(text)
