@@ -80,24 +80,15 @@ def match_itemsets(
 ) -> DataFrame:
     """Containment join: one row per (itemset, basket) with every item of the set in the basket.
 
-    Each itemset is keyed by its rarest item (the one held by the fewest
-    baskets).  Basket items are exploded and equi-joined on that item, so a
-    basket only meets the sets whose rarest item it holds; the full subset
-    test then runs on those pairs.  No baskets x itemsets product is formed.
+    Basket items meet the items of the sets by an equi-join, and a match is complete when
+    all items of the set were met.  Neither baskets nor sets travel as arrays, and partial
+    counts are summed where the basket lies, so only started matches are shuffled.
     """
     group = list(group or [])
-    exploded = baskets.select(*group, basket_key, "items", F.explode("items").alias("anchor"))
-    freq = exploded.groupBy(*group, "anchor").agg(F.count(F.lit(1)).alias("_n"))
-    set_items = itemsets.select(*group, set_key, "itemset", F.explode("itemset").alias("anchor"))
-    ranked = set_items.join(freq, group + ["anchor"], "left").withColumn("_n", F.coalesce("_n", F.lit(0)))
-    w = Window.partitionBy(set_key).orderBy(F.col("_n"), F.col("anchor"))
-    anchors = ranked.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).select(
-        *group, set_key, "itemset", "anchor", "_n"
-    )
-    # Sets whose anchor occurs in no basket cannot match anything.
-    anchors = anchors.where(F.col("_n") > 0).drop("_n")
-    joined = exploded.join(anchors, group + ["anchor"])
-    return joined.where(F.size(F.array_except("itemset", "items")) == 0).select(*group, set_key, basket_key)
+    wanted = itemsets.select(*group, set_key, F.size("itemset").alias("_size"), F.explode("itemset").alias("_item"))
+    held = baskets.select(*group, basket_key, F.explode("items").alias("_item"))
+    met = held.join(wanted, group + ["_item"]).groupBy(*group, set_key, basket_key, "_size").agg(F.count(F.lit(1)).alias("_met"))
+    return met.where(F.col("_met") == F.col("_size")).select(*group, set_key, basket_key)
 
 
 def itemset_support(baskets: DataFrame, itemsets: DataFrame, set_key: str = "set_id", group: list | None = None) -> DataFrame:

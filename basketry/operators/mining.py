@@ -10,7 +10,7 @@ Here both passes run in one level-wise loop:
   item.  Extending a level is a narrow ``posexplode`` of ``rest``; only
   itemsets that really occur in some basket are ever generated.
 * Each level is counted once, grouped by itemset with one conditional count
-  per chunk (partial aggregation on the map side, so a hot itemset costs no
+  per chunk (or, for very many chunks, by itemset and chunk) (partial aggregation on the map side, so a hot itemset costs no
   skew).  An itemset is a candidate when some chunk reaches its threshold.
 * Occurrences of candidates are kept in *every* chunk, so the sum of the
   per-chunk counts is the exact support over all baskets.  Every locally
@@ -42,9 +42,12 @@ from basketry.session import checkpoint
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 # Estimated bytes per item of an itemset held in a broadcast hash table.
 _BYTES_PER_ITEM = 48
-MAX_CONDITIONAL_CHUNKS = 512
+# With more chunks than this, counts are rows by itemset and chunk instead of columns.
+MAX_CONDITIONAL_CHUNKS = 64
+# Unless a job sets its own budget, a level may hold this many occurrences of itemsets for each basket.
+OCCURRENCES_PER_BASKET = 100_000
 
-ITEMSET_SCHEMA = "itemset array<string>, size bigint, support bigint, local array<bigint>"
+ITEMSET_SCHEMA = "itemset array<string>, size bigint, support bigint, local array<struct<chunk:bigint,n:bigint>>"
 
 
 class MiningBudgetExceeded(RuntimeError):
@@ -56,7 +59,7 @@ class MiningResult:
     """Candidates of every size with global and per-chunk supports.
 
     ``itemsets`` has ``itemset`` (sorted array), ``size``, ``support`` (over
-    all baskets) and ``local`` (support inside each chunk, in chunk order).
+    all baskets) and ``local`` (support inside each chunk that holds it).
     """
 
     itemsets: DataFrame
@@ -80,12 +83,12 @@ class MiningResult:
         """One row per chunk and itemset reaching that chunk's threshold."""
         spark = self.itemsets.sparkSession
         thr = spark.createDataFrame(
-            [(i, int(c), int(self.thresholds[c])) for i, c in enumerate(self.chunk_ids)],
-            "pos int, chunk bigint, threshold bigint",
+            [(int(c), int(self.thresholds[c])) for c in self.chunk_ids], "chunk bigint, threshold bigint"
         )
         return (
-            self.itemsets.select("itemset", "size", F.posexplode("local").alias("pos", "local_support"))
-            .join(F.broadcast(thr), "pos")
+            self.itemsets.select("itemset", "size", F.explode("local").alias("local"))
+            .select("itemset", "size", F.col("local.chunk").alias("chunk"), F.col("local.n").alias("local_support"))
+            .join(F.broadcast(thr), "chunk")
             .where(F.col("local_support") >= F.col("threshold"))
             .select("chunk", "itemset", "size", "local_support")
         )
@@ -97,23 +100,28 @@ def _broadcast_if_small(df: DataFrame, n_rows: int, items_per_row: int, limit: i
     return df
 
 
-def _conditional_counts(chunk_ids):
-    if len(chunk_ids) == 1:
-        return [F.count(F.lit(1)).alias("n0")]
-    return [F.count(F.when(F.col("chunk") == F.lit(c), 1)).alias(f"n{i}") for i, c in enumerate(chunk_ids)]
-
-
-def _summarize(counts: DataFrame, chunk_ids, thresholds) -> DataFrame:
-    n_cols = [F.col(f"n{i}") for i in range(len(chunk_ids))]
-    is_candidate = reduce(
-        lambda a, b: a | b, [n >= F.lit(int(thresholds[c])) for n, c in zip(n_cols, chunk_ids)]
-    )
-    total = reduce(lambda a, b: a + b, n_cols)
-    return counts.where(is_candidate).select(
-        "itemset",
-        F.size("itemset").cast("bigint").alias("size"),
-        total.cast("bigint").alias("support"),
-        F.array(*[n.cast("bigint") for n in n_cols]).alias("local"),
+def _summarize(occurrences: DataFrame, chunk_ids, thresholds) -> DataFrame:
+    """Candidates among the itemsets of ``occurrences`` (chunk, itemset), with their supports."""
+    if len(chunk_ids) <= MAX_CONDITIONAL_CHUNKS:
+        names = {c: f"n{i}" for i, c in enumerate(chunk_ids)}
+        counts = occurrences.groupBy("itemset").agg(
+            *[F.count(F.when(F.col("chunk") == F.lit(c), 1)).alias(n) for c, n in names.items()]
+        )
+        counts = counts.where(reduce(lambda a, b: a | b, [F.col(n) >= F.lit(int(thresholds[c])) for c, n in names.items()]))
+        total = reduce(lambda a, b: a + b, [F.col(n) for n in names.values()])
+        inside = [F.struct(F.lit(c).cast("bigint").alias("chunk"), F.col(n).alias("n")) for c, n in names.items()]
+        local = F.filter(F.array(*inside), lambda x: x["n"] > 0)
+    else:
+        spark = occurrences.sparkSession
+        needed = spark.createDataFrame([(int(c), int(thresholds[c])) for c in chunk_ids], "chunk bigint, needed bigint")
+        by_chunk = occurrences.groupBy("itemset", "chunk").agg(F.count(F.lit(1)).alias("n")).join(F.broadcast(needed), "chunk")
+        counts = by_chunk.groupBy("itemset").agg(
+            F.sum("n").alias("total"), F.max(F.col("n") >= F.col("needed")).alias("candidate"),
+            F.sort_array(F.collect_list(F.struct("chunk", "n"))).alias("inside"),
+        ).where("candidate")
+        total, local = F.col("total"), F.col("inside")
+    return counts.select(
+        "itemset", F.size("itemset").cast("bigint").alias("size"), total.cast("bigint").alias("support"), local.alias("local")
     )
 
 
@@ -133,11 +141,12 @@ def mine_chunked(
     ``thresholds`` maps every chunk id present to its minimum local count
     (at least 1).  Returns every itemset frequent in at least one chunk, with
     exact supports over all baskets and inside each chunk.
+
+    A level that would form more than ``row_budget`` itemset occurrences raises
+    MiningBudgetExceeded before it starts; without a budget, OCCURRENCES_PER_BASKET applies.
     """
     spark: SparkSession = baskets.sparkSession
     chunk_ids = sorted(int(c) for c in thresholds)
-    if len(chunk_ids) > MAX_CONDITIONAL_CHUNKS:
-        raise ValueError(f"at most {MAX_CONDITIONAL_CHUNKS} chunks are supported")
     if any(int(t) < 1 for t in thresholds.values()):
         raise ValueError("every chunk threshold must be at least 1")
     total_baskets = 0
@@ -149,11 +158,12 @@ def mine_chunked(
         baskets.select(key, F.col(chunk).cast("bigint").alias("chunk"), F.col(items).alias("items"))
     )
 
+    if row_budget is None:
+        row_budget = OCCURRENCES_PER_BASKET * max(b.count(), 1000)
+
     # Level 1: item counts per chunk.
     level = _summarize(
-        b.select("chunk", F.explode("items").alias("item"))
-        .groupBy(F.array("item").alias("itemset"))
-        .agg(*_conditional_counts(chunk_ids)),
+        b.select("chunk", F.explode(F.transform("items", lambda x: F.array(x))).alias("itemset")),
         chunk_ids,
         thresholds,
     )
@@ -186,20 +196,19 @@ def mine_chunked(
     k = 1
     while max_size is None or k < max_size:
         k += 1
-        if row_budget is not None:
-            next_rows = rows.agg(F.sum(F.size("rest"))).first()[0] or 0
-            if next_rows > row_budget:
-                raise MiningBudgetExceeded(
-                    f"level {k} would generate {next_rows} itemset occurrences, over the budget of {row_budget}; "
-                    "raise the support or the budget"
-                )
+        next_rows = rows.agg(F.sum(F.size("rest").cast("bigint"))).first()[0] or 0
+        if next_rows > row_budget:
+            raise MiningBudgetExceeded(
+                f"level {k} would generate {next_rows} itemset occurrences, over the budget of {row_budget}; "
+                "raise the support or the budget"
+            )
         ext = rows.select("chunk", "itemset", "rest", F.posexplode("rest").alias("pos", "x")).select(
             "chunk",
             F.array_append("itemset", F.col("x")).alias("itemset"),
             F.slice("rest", F.col("pos") + 2, F.size("rest") - F.col("pos") - 1).alias("rest"),
         )
         level = checkpoint(
-            _summarize(ext.groupBy("itemset").agg(*_conditional_counts(chunk_ids)), chunk_ids, thresholds)
+            _summarize(ext.select("chunk", "itemset"), chunk_ids, thresholds)
         )
         n_level = level.count()
         if n_level == 0:

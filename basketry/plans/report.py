@@ -79,7 +79,7 @@ def report_lines(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
 def write_report_file(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
     """Write the report as one text file at ``path``, replacing an earlier file there.
 
-    One row is written per itemset, led by the text between it and the one
+    The itemsets are sorted and written in parallel, by ranges of their order.  One row is written per itemset, led by the text between it and the one
     before, so no line is ever held whole.  Spark ends each row with a
     separator; the closing bracket that ends every itemset serves as that,
     which leaves nothing after the last one.
@@ -99,7 +99,8 @@ def write_report_file(candidates: DataFrame, frequent: DataFrame, path: str) ->
             ["section", "size", "itemset"], "left",
         )
         text = F.concat(F.coalesce("lead", F.lit(",")), F.regexp_replace(format_itemset("itemset"), r"\)$", ""))
-        ordered, separator = led.repartition(1).sortWithinPartitions("section", "size", "itemset").select(text), ")"
+        order = ["section", "size", "itemset"]
+        ordered, separator = led.repartitionByRange(*order).sortWithinPartitions(*order).select(text), ")"
     else:
         lines = report_lines(candidates, frequent)
         # The text ends with a newline here: the empty line after it is not written.
@@ -110,14 +111,14 @@ def write_report_file(candidates: DataFrame, frequent: DataFrame, path: str) ->
 
 
 def write_itemset_table(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
-    """Write candidates and frequent itemsets as one table partitioned by section and size.
+    """Write candidates and frequent itemsets as one table partitioned by section and size, in place of an earlier one.
 
     Both frames carry ``itemset`` (text), ``size`` and ``support``.
     """
     table = candidates.select("itemset", "size", "support").withColumn("section", F.lit("candidate")).unionByName(
         frequent.select("itemset", "size", "support").withColumn("section", F.lit("frequent"))
     )
-    table.write.mode("errorifexists").partitionBy("section", "size").parquet(path)
+    table.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("section", "size").parquet(path)
 
 
 def read_itemset_table(spark, path: str) -> DataFrame:

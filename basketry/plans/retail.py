@@ -23,7 +23,7 @@ from basketry.operators.mining import (
 from basketry.plans import common
 from basketry.plans.common import DEFAULT_THRESHOLD, choose_support, support_from_share
 from basketry.plans.report import read_itemset_table, report_lines, write_itemset_table, write_report_file
-from basketry.session import JobRun, checkpoint, read_table
+from basketry.session import JobRun, LatestOutput, checkpoint, read_table
 from basketry.sources import till as till_src
 
 DEFAULT_SHARE = 0.01
@@ -162,24 +162,21 @@ def frequent_daily_products(
 
     Writes the cleaned pairs (CSV), the qualifying baskets, the candidates
     and frequent itemsets as one table partitioned by section and size, and
-    the text report, into a fresh committed run folder.  Returns the
-    frequent rows (itemset text, size, support) read back from that table.
+    the text report, in place of those of an earlier run.  Returns the
+    frequent rows (itemset text, size, support).
     """
-    run = JobRun(spark, "frequent_daily_products")
+    run = LatestOutput(spark, "frequent_daily_products")
     pairs = checkpoint(common.cleaned_pairs(spark, sf_dir))
-    till_src.export_pairs_csv(pairs, run.table_path("pairs_csv"))
-    baskets_path = run.table_path("baskets")
-    qualifying_baskets(pairs, threshold).write.mode("errorifexists").parquet(baskets_path)
-    baskets = spark.read.parquet(baskets_path)
+    till_src.export_pairs_csv(pairs, run.table_path("pairs_csv"), "overwrite")
+    baskets = checkpoint(qualifying_baskets(pairs, threshold))
+    baskets.write.mode("overwrite").parquet(run.table_path("baskets"))
     s, _ = _support(baskets, support, min_share)
     result = son_mine(baskets, s, chunks)
-    table_path = run.table_path("itemsets")
-    write_itemset_table(_text(result.itemsets, "size", "support"), _text(result.frequent(), "size", "support"), table_path)
+    frequent = _text(result.frequent(), "size", "support")
+    write_itemset_table(_text(result.itemsets, "size", "support"), frequent, run.table_path("itemsets"))
     write_report_file(result.candidates(), result.frequent(), run.table_path("report.txt"))
     run.commit()
-    return read_itemset_table(spark, table_path).where(F.col("section") == "frequent").select(
-        "itemset", "size", "support"
-    )
+    return frequent
 
 
 def apriori_frequent_itemsets(

@@ -26,15 +26,15 @@ def watch_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def default_business_pair(spark: SparkSession, sf_dir: str) -> list | None:
-    """Items of the business watch set with the smallest id that has exactly two distinct items.
+def default_business_set(spark: SparkSession, sf_dir: str) -> list | None:
+    """Items of the business watch set with the smallest id that has exactly two distinct items, or else more.
 
-    None when no business watch set has exactly two items.
+    None when no business watch set has at least two items.
     """
     row = (
         watch_itemsets(spark, sf_dir)
-        .where((F.col("domain") == "business") & (F.size("itemset") == 2))
-        .orderBy("set_id")
+        .where((F.col("domain") == "business") & (F.size("itemset") >= 2))
+        .orderBy(F.size("itemset") > 2, "set_id")
         .select("itemset")
         .first()
     )

@@ -7,11 +7,10 @@ of the cluster, and ``spark.basketry.output.dir`` may name a separate output
 root.  Only a local-mode session without any setting gets a fresh private
 folder, which is what tests and single-machine runs use.
 
-Outputs are never deleted or overwritten in place: every run writes into a
-fresh ``run-<time>-<id>`` folder of its job and marks it complete with a
-``_COMMITTED`` marker.  Readers take the newest committed run, so a run that
-stops half way leaves nothing a reader would see, and a rerun produces the
-same tables in a new folder.
+Jobs that store one table write it into a fresh ``run-<time>-<id>`` folder and
+mark it complete with a ``_COMMITTED`` marker.  The whole mining jobs, which
+store several tables and a report, keep them in one place, ``latest``, where a
+rerun replaces them (see :class:`LatestOutput`).
 """
 
 from __future__ import annotations
@@ -105,28 +104,70 @@ def hadoop_path(spark: SparkSession, path: str):
 
 
 def write_text_file(spark: SparkSession, rows: DataFrame, path: str, separator: str = "\n") -> None:
-    """Write a one-partition, one-column frame as a single text file at ``path``.
+    """Write a one-column frame, in the order of its partitions, as a single text file at ``path``.
 
-    Spark writes the text into a fresh folder beside ``path``; the finished file
-    then takes the place of an earlier one in one step, so a run that stops
-    leaves the earlier file whole.  A folder at ``path`` is never replaced.
+    Spark writes the parts in parallel into a fresh folder beside ``path``.  They are
+    joined there, and the finished file then takes the place of an earlier one in one
+    step, so a run that stops leaves the earlier file whole.  A folder at ``path`` is
+    never replaced.
     """
     jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
     target, fs = hadoop_path(spark, path)
     folder = f"{path.rstrip('/')}.writing-{uuid.uuid4().hex}"
     rows.write.text(folder, lineSep=separator)
     written, _ = hadoop_path(spark, folder)
-    part = next(s.getPath() for s in fs.listStatus(written) if s.getPath().getName().startswith("part-"))
+    parts = sorted((s.getPath().getName(), s.getPath()) for s in fs.listStatus(written) if s.getPath().getName().startswith("part-"))
+    whole = jvm.org.apache.hadoop.fs.Path(written, "whole")
+    out = fs.create(whole)
+    for _, part in parts:
+        source = fs.open(part)
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(source, out, conf, False)
+        source.close()
+    out.close()
     rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
-    files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        fs.getUri(), spark.sparkContext._jsc.hadoopConfiguration()
-    )
-    files.rename(part, target, options)
+    jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf).rename(whole, target, options)
     fs.delete(written, True)
 
 
+class LatestOutput:
+    """The tables and files of a whole job at one path, replaced by each run.
+
+    ``state.txt`` says ``writing`` from the first table on and ``complete`` after the last.  A run
+    that stops half way leaves ``writing`` there, so its tables aren't mistaken for a result; the
+    next one overwrites them all.  Only one run of a job may write to a path at a time.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, root: str | None = None):
+        self.spark = spark
+        self.path = _join(root or output_root(spark), job, "latest")
+        path, fs = hadoop_path(spark, self.path)
+        fs.mkdirs(path)
+        self._set_state("writing")
+
+    def _set_state(self, state: str) -> None:
+        write_text_file(self.spark, self.spark.createDataFrame([(state,)], "state string").coalesce(1), _join(self.path, "state.txt"))
+
+    def table_path(self, name: str) -> str:
+        return _join(self.path, name)
+
+    def commit(self) -> None:
+        """Mark the output complete."""
+        self._set_state("complete")
+
+
+def latest_output(spark: SparkSession, job: str, root: str | None = None) -> str:
+    """The folder of a job's complete output; an error if there is none, or only half of one."""
+    folder = _join(root or output_root(spark), job, "latest")
+    path, fs = hadoop_path(spark, _join(folder, "state.txt"))
+    state = spark.read.text(_join(folder, "state.txt")).first()[0] if fs.exists(path) else "missing"
+    if state != "complete":
+        raise FileNotFoundError(f"the output of {job} in {folder} is {state}")
+    return folder
+
+
 class JobRun:
     """One run of a job: a fresh output folder per run, committed at the end."""
 
@@ -147,24 +188,6 @@ class JobRun:
         marker.coalesce(1).write.mode("errorifexists").text(_join(self.path, "_COMMITTED"))
 
 
-def latest_committed_run(spark: SparkSession, job: str, root: str | None = None) -> str | None:
-    """Path of the newest committed run of ``job``, or None."""
-    base = _join(root or output_root(spark), job)
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(base)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return None
-    runs = sorted(
-        (st.getPath().getName() for st in fs.listStatus(hadoop_path) if st.isDirectory()),
-        reverse=True,
-    )
-    for name in runs:
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(_join(base, name, "_COMMITTED"))):
-            return _join(base, name)
-    return None
-
-
 def table_path(sf_dir: str, name: str) -> str:
     """Path of a Parquet table ``name`` inside a data folder."""
     return os.path.join(sf_dir, f"{name}.parquet")

@@ -142,14 +142,14 @@ def customer_pairs(lines: DataFrame) -> DataFrame:
     )
 
 
-def export_pairs_csv(pairs: DataFrame, path: str) -> None:
+def export_pairs_csv(pairs: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write cleaned pairs as a CSV folder under the header ``DATE-CUSTOMER_ID,PRODUCT_ID``.
 
     Empty strings stay empty fields and spaces are kept.
     """
     (
         pairs.select(F.col("basket_id").alias("DATE-CUSTOMER_ID"), F.col("item").alias("PRODUCT_ID"))
-        .write.mode("errorifexists")
+        .write.mode(mode)
         .option("header", "true")
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", "false")
