@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm.text_blocks import Words
+from basketry.llm.text_blocks import Words, map_rows
 from basketry.session import read_table
 
 THRESHOLD = 0.8
@@ -116,7 +116,7 @@ def drop_leaked(docs: DataFrame, benchmark: DataFrame, text_column: str = "text"
                     kept[[t for t, _, _ in shared.value.search(part.column(at))]] = False
                     yield part.filter(pa.array(kept))
 
-        docs = docs.mapInArrow(clean, docs.schema)
+        docs = map_rows(docs, clean)
     return docs
 
 

@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketry.llm.text_blocks import map_rows
 from basketry.session import read_table
 
 BASE_KINDS = ("email", "ip", "card", "phone")
@@ -174,7 +175,7 @@ def redact_texts(docs: DataFrame, text_column: str = "text") -> DataFrame:
             cleaned = [redact(t, spans) if (spans := find_spans(t)) else t for t in texts]
             yield batch.set_column(at, batch.schema.field(at), pa.array(cleaned, batch.schema.field(at).type))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return map_rows(docs, clean)
 
 
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,9 +8,12 @@ stays near ten bytes for each byte of text however long one text is.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 SHINGLE_WORDS = 5
 
@@ -28,6 +31,12 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _WORDS_PER_BLOCK = 1 << 16
 
 
+def map_rows(docs: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> DataFrame:
+    """``docs.mapInArrow`` for functions that keep all columns, whatever the columns are called."""
+    plain = docs.toDF(*[f"c{i}" for i in range(len(docs.columns))])
+    return plain.mapInArrow(function, plain.schema).toDF(*docs.columns)
+
+
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's UTF-8 bytes and the ``len + 1`` offsets of its texts; null counts as empty."""
     if isinstance(column, pa.ChunkedArray):
