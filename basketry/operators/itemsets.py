@@ -217,8 +217,16 @@ def top_pairs(baskets: DataFrame, k: int) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(w).cast("bigint")).select("rank", "item_a", "item_b", "support")
 
 
-def pair_counts(baskets: DataFrame, items: str = "items") -> DataFrame:
-    """Baskets holding each pair of different items ``item_a < item_b``."""
+def pair_counts(baskets: DataFrame, items: str = "items", min_support: int = 1) -> DataFrame:
+    """Baskets holding each pair of different items ``item_a < item_b``, for pairs in at least ``min_support`` baskets.
+
+    Items in fewer baskets than that are dropped before pairs are formed.
+    """
+    if min_support > 1:
+        held = baskets.select("basket_id", F.explode(items).alias("_item"))
+        often = held.groupBy("_item").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_support)
+        kept = held.join(often, "_item").groupBy("basket_id").agg(F.sort_array(F.collect_list("_item")).alias(items))
+        return pair_counts(kept, items).where(F.col("support") >= min_support)
     pairs = baskets.select(F.posexplode(items).alias("pos", "item_a"), F.col(items).alias("_items")).select(
         "item_a",
         F.explode(F.slice("_items", F.col("pos") + 2, F.size("_items") - F.col("pos") - 1)).alias("item_b"),

@@ -393,8 +393,7 @@ def pair_cooccurrence_counts(spark: SparkSession, sf_dir: str, min_baskets: int
     if min_baskets < 1:
         raise ValueError("min_baskets must be >= 1")
     return (
-        iops.pair_counts(common.daily_baskets(spark, sf_dir, threshold))
-        .where(F.col("support") >= min_baskets)
+        iops.pair_counts(common.daily_baskets(spark, sf_dir, threshold), min_support=min_baskets)
         .select("item_a", "item_b", F.col("support").alias("n_baskets"))
     )
 

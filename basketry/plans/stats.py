@@ -81,7 +81,7 @@ def approx_basket_size_quantiles(
     return _union(frames)
 
 
-def _dated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
     lines = common.parsed_lines(spark, sf_dir)
     return lines.select(
         "line_id",
@@ -95,7 +95,7 @@ def _dated_pairs(spark: SparkSession, sf_dir: str) -> DataFrame:
 def approx_daily_basket_count(spark: SparkSession, sf_dir: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct day-customer keys per business day (invalid dates ignored)."""
     return (
-        _dated_pairs(spark, sf_dir)
+        dated_pairs(spark, sf_dir)
         .where(F.col("txn_day").isNotNull())
         .groupBy("txn_day")
         .agg(F.approx_count_distinct("basket_id", rsd).cast("double").alias("approx_baskets"))
@@ -105,7 +105,7 @@ def approx_daily_basket_count(spark: SparkSession, sf_dir: str, rsd: float = 0.0
 def split_day_key_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Customer-days written with several date spellings, hence split over several basket keys."""
     return (
-        _dated_pairs(spark, sf_dir)
+        dated_pairs(spark, sf_dir)
         .where(F.col("txn_day").isNotNull())
         .groupBy("customer_id", "txn_day")
         .agg(F.count_distinct("basket_id").alias("n_keys"), F.count(F.lit(1)).alias("n_rows"))

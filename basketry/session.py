@@ -19,8 +19,11 @@ import os
 import tempfile
 import time
 import uuid
+import zlib
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 OUTPUT_DIR_CONF = "spark.basketry.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -158,6 +161,41 @@ class LatestOutput:
         self._set_state("complete")
 
 
+class StagedRun:
+    """The stages of a job, each stored before the next one starts.
+
+    A run that stopped goes on after its last finished stage, if the files of its inputs are still
+    the same; otherwise, and after a complete run, all stages run anew in a fresh folder.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, inputs: list[DataFrame], root: str | None = None):
+        self.spark = spark
+        file = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file")
+        known = [df.select(file).distinct().agg(F.bit_xor("file")).first()[0] for df in inputs]
+        self.state_path = _join(root or output_root(spark), job, f"{zlib.crc32(repr(known).encode()):08x}.txt")
+        path, fs = hadoop_path(spark, self.state_path)
+        state = spark.read.text(self.state_path).first()[0] if fs.exists(path) else ""
+        self.run_id = state.removeprefix("writing ") if state.startswith("writing ") else f"run-{uuid.uuid4().hex}"
+        self.path = _join(root or output_root(spark), job, self.run_id)
+        self._set_state("writing")
+
+    def _set_state(self, state: str) -> None:
+        rows = self.spark.createDataFrame([(f"{state} {self.run_id}",)], "state string").coalesce(1)
+        write_text_file(self.spark, rows, self.state_path)
+
+    def stage(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """The rows of a finished stage, or else those of ``build()``, stored as Parquet and read back."""
+        path = _join(self.path, name)
+        finished, fs = hadoop_path(self.spark, _join(path, "_SUCCESS"))
+        if not fs.exists(finished):
+            build().write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def commit(self) -> None:
+        """Mark the run complete, so that the next one starts anew."""
+        self._set_state("complete")
+
+
 def latest_output(spark: SparkSession, job: str, root: str | None = None) -> str:
     """The folder of a job's complete output; an error if there is none, or only half of one."""
     folder = _join(root or output_root(spark), job, "latest")

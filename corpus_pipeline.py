@@ -2,15 +2,18 @@
 
 Each stage works on all rows that the one before it kept.  ``run`` writes every stage's rows as
 Parquet to the job's folder in the shared output root and reads them back for the next stage.
+A run that was stopped goes on after its last finished stage.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.llm import contamination, near_duplicates, personal_data, piece_encoding, quality_rules
-from basketry.session import JobRun, read_table
+from basketry.session import StagedRun, read_table
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,12 +52,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; returns the token ids of what is left."""
-    job = JobRun(spark, "corpus_pipeline")
+    """Apply all stages to ``documents``; returns the token ids of what is left.
+
+    Null and empty texts fail the quality rules.  Of repeated rows one stays.  Documents without an
+    id, or with the id of another one, are kept like all others.  No documents give no rows.
+    """
     docs = read_table(spark, sf_dir, "documents")
+    job = StagedRun(spark, "corpus_pipeline", [docs, *(read_table(spark, sf_dir, t) for t in ("labels", "benchmark"))])
     for name, stage in STAGES:
-        path = job.table_path(name.replace(" ", "_"))
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = job.stage(name.replace(" ", "_"), partial(stage, spark, docs, sf_dir))
     job.commit()
     return docs
