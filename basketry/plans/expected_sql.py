@@ -376,7 +376,7 @@ WHERE NOT EXISTS (
 
 USERS_HOLDING_BUSINESS_SET = _with(PARSED_TILL_LINES, VALID_REVIEWS, WATCH) + """,
 chosen AS (
-  SELECT itemset FROM wsets WHERE domain = 'business' AND len(itemset) = 2 ORDER BY set_id LIMIT 1
+  SELECT itemset FROM wsets WHERE domain = 'business' AND len(itemset) >= 2 ORDER BY len(itemset) > 2, set_id LIMIT 1
 )
 SELECT basket_id AS user_id FROM user_b WHERE list_has_all(items, (SELECT itemset FROM chosen))"""
 
