@@ -3,11 +3,13 @@
 An item counts as leaked into a text if the text holds at least 80 % of the item's distinct
 five-word shingles.  ASCII case and punctuation are ignored.
 
-The search is asymmetric, since an item is tiny beside a long text.  It is an exact prefix search:
-all items share one sorted index of their sketches.  An item of ``n`` shingles has its ``k``
-smallest hashes as its sketch, with ``k = n - ceil(0.8 n) + 1``.  A text that holds 80 % of
-the item misses at most ``k - 1`` of its shingles, so it holds at least one of the sketch, and no
-leak can be missed.  Texts that hit a sketch are verified on the item's full shingle set.
+The search is asymmetric, since an item is tiny beside a long text, so it estimates containment and
+not resemblance.  Items are partitioned by size: partition ``p`` has those of ``2 ** p`` to
+``2 ** (p + 1) - 1`` shingles.  The MinHash sketch of an item is its ``k`` smallest shingle hashes, and a
+text becomes a candidate if it holds at least ``p + 1`` of them, so that one common phrase doesn't
+make it compare with a long item.  A text that holds 80 % of an item of ``n`` shingles misses at
+most ``n - ceil(0.8 n)``; with ``k = n - ceil(0.8 n) + p + 1`` no leak can be missed.  Candidates are
+verified on the item's full shingle set.
 
 The test items are searched in blocks of a bounded size, each sent to all tasks; the texts are never shuffled.
 """
@@ -16,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -30,31 +33,54 @@ BLOCK_BYTES = 16 << 20
 _TEXTS = 1000
 
 
+@dataclass
+class SizePartition:
+    """The sketches of items of similar size: their hashes in rising order, each with its item."""
+
+    hits: int  # sketch hashes that a text must hold
+    keys: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, power: int, items: list[np.ndarray], members: np.ndarray, threshold: float) -> SizePartition:
+        # An item needs no more hits than the shingles that a leak holds at least.
+        hits = min(power + 1, math.ceil(threshold * 2**power))
+        sketches = [items[i][: len(items[i]) - math.ceil(threshold * len(items[i])) + hits] for i in members]
+        keys, owners = np.concatenate(sketches), np.repeat(members, [len(s) for s in sketches])
+        order = np.argsort(keys, kind="stable")
+        return cls(hits, keys[order], owners[order])
+
+    def candidates(self, hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Rows (text, item) with enough hits among the distinct shingles of each text."""
+        low, high = np.searchsorted(self.keys, hashes, "left"), np.searchsorted(self.keys, hashes, "right")
+        met = high - low
+        owner = self.owners[np.repeat(low, met) + np.arange(met.sum()) - np.repeat(np.cumsum(met) - met, met)]
+        pairs, n = np.unique(np.stack([np.repeat(texts, met), owner], 1), axis=0, return_counts=True)
+        return pairs[n >= self.hits]
+
+
 class ItemIndex:
-    """Sketches and shingle sets of some test items, searched by the shingles of texts."""
+    """Sketches by size and shingle sets of some test items, searched by the shingles of texts."""
 
     def __init__(self, texts: pa.Array, threshold: float = THRESHOLD):
         self.threshold = threshold
         hashes, bounds = Words(texts, fold=True).shingles()
         self.items = [np.unique(hashes[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-        sketches = [s[: len(s) - math.ceil(threshold * len(s)) + 1] if len(s) else s for s in self.items]
-        owners = np.repeat(np.arange(len(sketches)), [len(s) for s in sketches])
-        keys = np.concatenate([*sketches, np.zeros(0, np.uint64)])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.owners = keys[order], owners[order]
+        powers = np.array([len(s).bit_length() - 1 for s in self.items], np.int64)  # -1: no words
+        self.partitions = [
+            SizePartition.of(p, self.items, np.flatnonzero(powers == p), threshold) for p in np.unique(powers[powers >= 0]).tolist()
+        ]
         self.seen = np.zeros(1 << 22, bool)  # a fast first test on the hash's upper bits
-        self.seen[(keys >> np.uint64(42)).astype(np.int64)] = True
+        for part in self.partitions:
+            self.seen[(part.keys >> np.uint64(42)).astype(np.int64)] = True
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """(text, item, shingles found) for every item that a text holds."""
         hashes, bounds = Words(texts, fold=True).shingles()
         at = np.flatnonzero(self.seen[(hashes >> np.uint64(42)).astype(np.int64)])
-        low, high = np.searchsorted(self.keys, hashes[at], "left"), np.searchsorted(self.keys, hashes[at], "right")
-        hits = high - low
-        owner = self.owners[np.repeat(low, hits) + np.arange(hits.sum()) - np.repeat(np.cumsum(hits) - hits, hits)]
-        text = np.repeat(np.searchsorted(bounds, at, "right") - 1, hits)
+        met = np.unique(np.rec.fromarrays([np.searchsorted(bounds, at, "right") - 1, hashes[at]], names="text,hash"))
         found = []
-        for t, i in np.unique(np.stack([text, owner], 1), axis=0).tolist():
+        for t, i in (pair for part in self.partitions for pair in part.candidates(met.hash, met.text).tolist()):
             item = self.items[i]
             n = int(np.isin(item, hashes[bounds[t] : bounds[t + 1]]).sum())
             if n >= self.threshold * len(item):
