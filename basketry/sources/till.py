@@ -25,13 +25,14 @@ from basketry.functions.columns import (
 # Position of each field the basket jobs read in a till line.
 DATE_FIELD = 0
 CUSTOMER_FIELD = 1
+SUBCLASS_FIELD = 4
 PRODUCT_FIELD = 5
+AMOUNT_FIELD = 8
 REQUIRED_FIELDS = 6
 HEADER_DATE = "TRANSACTION_DT"
 
 # Appended as an extra field to count fields; never part of real data.
 _SENTINEL = "\u0001\u0002"
-_SCHEMA = ", ".join(f"f{i} string" for i in range(REQUIRED_FIELDS + 1))
 _CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
@@ -55,9 +56,12 @@ def record_text(line) -> Column:
     return F.regexp_replace(c, "\r$", "")
 
 
-def with_parsed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
+def with_parsed_fields(df: DataFrame, line_col: str = "line", others: dict | None = None) -> DataFrame:
     """Add ``txn_date``, ``customer_id``, ``product_id`` and ``drop_reason``.
 
+    ``others`` names further fields to add, with their positions.  An empty field is ``''``; the one after a
+    line's last field holds a control character, and those beyond it are ``''`` too.
+
     ``drop_reason`` is the first of ``blank``, ``short``, ``header`` and
     ``bad_date`` that applies, or null for a usable line.  A line whose last
     quote is never closed is cut off inside a field, so it counts as short.
@@ -68,8 +72,9 @@ def with_parsed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     copy of the CSV parse, parsing each line a dozen times.
     """
     text = record_text(line_col)
-    record = F.from_csv(F.concat(text, F.lit("," + _SENTINEL)), _SCHEMA, _CSV_OPTIONS)
-    raw = [f"f{i}" for i in range(REQUIRED_FIELDS + 1)]
+    others = others or {}
+    raw = [f"f{i}" for i in range(max(REQUIRED_FIELDS, *(i + 1 for i in others.values()), 0) + 1)]
+    record = F.from_csv(F.concat(text, F.lit("," + _SENTINEL)), ", ".join(f"{c} string" for c in raw), _CSV_OPTIONS)
     parsed = df.select(
         "*", (text == "").alias("_blank"), text.rlike(_UNCLOSED_QUOTE).alias("_cut"), F.inline(F.array(record))
     )
@@ -88,6 +93,7 @@ def with_parsed_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
             "product_id": fields[PRODUCT_FIELD],
             "drop_reason": reason,
         }
+        | {name: F.coalesce(F.col(raw[i]), F.lit("")) for name, i in others.items()}
     ).drop("_blank", "_cut", *raw)
 
 
