@@ -26,10 +26,10 @@ sizes, bounded by the largest basket, reaches the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import format_itemset
+from basketry.functions.columns import format_itemset, itemset_text
 from basketry.session import write_text_file
 
 
@@ -110,6 +110,28 @@ def write_report_file(candidates: DataFrame, frequent: DataFrame, path: str) ->
     write_text_file(spark, ordered, path, separator)
 
 
+def read_frequent_itemsets(spark: SparkSession, path: str) -> DataFrame:
+    """The itemsets after ``Frequent Itemsets:`` in a text report: ``itemset`` (array as written).
+
+    A closing quote and bracket end each itemset, so Spark reads one row for each, however long the lines are.
+    Items must not hold single quotes, which the layout can't tell from its own.
+    """
+    entries = spark.read.text(path, lineSep="')").select(
+        "value", F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+    heading = entries.where(F.col("value").rlike(r"\A(Candidates:)?\n+Frequent Itemsets:(\n|\z)")).agg(F.min("place").alias("start"))
+    listed = entries.join(F.broadcast(heading), F.col("place") >= F.col("start")).where(F.col("value").contains("('"))
+    return listed.select(F.split(F.regexp_replace("value", r"\A[^']*\('", ""), "', '").alias("itemset"))
+
+
+def compare_reports(spark: SparkSession, first: str, second: str) -> DataFrame:
+    """Frequent itemsets that only one of two text reports has: itemset, size, only_in (``first`` or ``second``)."""
+    both = read_frequent_itemsets(spark, first).withColumn("file", F.lit("first")).unionAll(
+        read_frequent_itemsets(spark, second).withColumn("file", F.lit("second")))
+    held = both.groupBy(F.array_sort("itemset").alias("itemset")).agg(F.min("file").alias("only_in"), F.max("file").alias("last"))
+    return held.where(F.col("only_in") == F.col("last")).select(
+        itemset_text("itemset").alias("itemset"), F.size("itemset").cast("bigint").alias("size"), "only_in")
+
+
 def write_itemset_table(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
     """Write candidates and frequent itemsets as one table partitioned by section and size, in place of an earlier one.
 
