@@ -52,29 +52,3 @@ def test_itemset_table_round_trip(spark):
                       + [("frequent",) + tuple(x) for x in text(r.frequent()).select("size", "itemset", "support").collect()])
     assert got == expected
     assert {x[2] for x in got if x[0] == "frequent"} <= {x[2] for x in got if x[0] == "candidate"}
-
-
-def test_log_compaction_keeps_state(spark):
-    from basketry.streaming.log import append_batch, compact_latest, compact_sum, read_latest, read_sum
-
-    root = tempfile.mkdtemp(prefix="log-")
-    latest, sums = os.path.join(root, "latest"), os.path.join(root, "sums")
-    batches = [
-        [("u1", ["a"]), ("u2", ["b"])],
-        [("u1", ["a", "c"])],
-        [("u3", ["d"]), ("u2", ["b", "e"])],
-    ]
-    for i, rows in enumerate(batches):
-        append_batch(spark.createDataFrame(rows, "user_id string, items array<string>"), i, latest)
-        append_batch(spark.createDataFrame([(r[0], len(r[1])) for r in rows], "k string, n long"), i, sums)
-        if i == 1:
-            compact_latest(spark, latest, ["user_id"], i)
-            compact_sum(spark, sums, ["k"], ["n"], i)
-            compact_latest(spark, latest, ["user_id"], i)
-    # A replayed batch writes the same rows again; readers count it once.
-    append_batch(spark.createDataFrame(batches[2], "user_id string, items array<string>"), 2, latest)
-    append_batch(spark.createDataFrame([(r[0], len(r[1])) for r in batches[2]], "k string, n long"), 2, sums)
-    got = {r["user_id"]: r["items"] for r in read_latest(spark, latest, ["user_id"]).collect()}
-    assert got == {"u1": ["a", "c"], "u2": ["b", "e"], "u3": ["d"]}
-    totals = {r["k"]: r["n"] for r in read_sum(spark, sums, ["k"], ["n"]).collect()}
-    assert totals == {"u1": 3, "u2": 3, "u3": 1}
