@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def build_baskets(pairs: DataFrame, key: str = "basket_id", item: str = "item") -> DataFrame:
-    """One row per key: ``items`` sorted distinct, ``n_items`` its length."""
+def build_baskets(pairs: DataFrame, key: str | list[str] = "basket_id", item: str = "item") -> DataFrame:
+    """One row per key (a column or several): ``items`` sorted distinct, ``n_items`` its length."""
     return (
         pairs.groupBy(key)
         .agg(F.sort_array(F.collect_set(item)).alias("items"))
@@ -44,7 +44,9 @@ def qualify_baskets(pairs: DataFrame, threshold: int, key: str = "basket_id") ->
     return pairs.join(keep, key, "left_semi")
 
 
-def qualifying_baskets(pairs: DataFrame, threshold: int, key: str = "basket_id", item: str = "item") -> DataFrame:
+def qualifying_baskets(
+    pairs: DataFrame, threshold: int, key: str | list[str] = "basket_id", item: str = "item"
+) -> DataFrame:
     """Baskets of keys with more than ``threshold`` raw rows, built in one aggregation.
 
     Counting rows and collecting the item set happen in the same grouping,
@@ -56,7 +58,8 @@ def qualifying_baskets(pairs: DataFrame, threshold: int, key: str = "basket_id",
         pairs.groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n_rows"), F.sort_array(F.collect_set(item)).alias("items"))
         .where(F.col("_n_rows") > threshold)
-        .select(key, "items", F.size("items").cast("bigint").alias("n_items"))
+        .drop("_n_rows")
+        .withColumn("n_items", F.size("items").cast("bigint"))
     )
 
 

@@ -25,6 +25,9 @@ candidate ``P + {y}`` contains the pair ``{last(P), y}``, which is then a
 candidate too, in every chunk).  Candidate and successor tables are
 broadcast only when their exact row count is under a byte bound, and each
 level is checkpointed to the shared work folder to cut lineage.
+
+:func:`mine_groups` mines many groups of baskets, each alone, in one run of
+Spark's FP-growth.  It forms no occurrences of itemsets, only prefix trees.
 """
 
 from __future__ import annotations
@@ -32,6 +35,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,6 +50,10 @@ _BYTES_PER_ITEM = 48
 MAX_CONDITIONAL_CHUNKS = 64
 # Unless a job sets its own budget, a level may hold this many occurrences of itemsets for each basket.
 OCCURRENCES_PER_BASKET = 100_000
+# Prefix trees are as deep as the widest basket; wider ones than this are mined level by level.
+MAX_TREE_DEPTH = 300
+# Digits of a group's number before each of its items.
+_GROUP_DIGITS = 9
 
 ITEMSET_SCHEMA = "itemset array<string>, size bigint, support bigint, local array<struct<chunk:bigint,n:bigint>>"
 
@@ -322,3 +330,32 @@ def apriori_mine(baskets: DataFrame, support: int, key: str = "basket_id", items
     result = mine_chunked(with_chunk, thr, support, key=key, items=items, **kwargs)
     result.total_baskets = n
     return result
+
+
+def mine_groups(baskets: DataFrame, support: int, group: str) -> DataFrame:
+    """Itemsets that at least ``support`` baskets of a group hold, each group mined alone.
+
+    ``baskets`` has the group's number (0 or more), basket_id and items.  Returns the group, itemset
+    (sorted array), size and support.  All groups are mined in one run, in which equal items of two
+    groups are two items, so the number of groups adds no jobs.
+    """
+    check_support(support)
+    number = F.lpad(F.col(group).cast("string"), _GROUP_DIGITS, "0")
+    own = checkpoint(baskets.select(
+        F.concat(number, "basket_id").alias("basket_id"), F.transform("items", lambda x: F.concat(number, x)).alias("items")))
+    # Items below the support are in no result; without them baskets are short.
+    items = own.select("basket_id", F.explode("items").alias("item"))
+    often = items.groupBy("item").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= int(support)).select("item")
+    kept = checkpoint(items.join(often, "item", "left_semi").groupBy("basket_id").agg(F.collect_list("item").alias("items")))
+    n, widest = kept.agg(F.count(F.lit(1)), F.max(F.size("items"))).first()
+    if n and widest <= MAX_TREE_DEPTH:
+        # Half a basket less than the support, as a share, rounds up to exactly the support.
+        found = FPGrowth(minSupport=(int(support) - 0.5) / n).fit(kept).freqItemsets
+        found = found.select(F.sort_array("items").alias("itemset"), F.col("freq").alias("support"))
+    else:
+        found = apriori_mine(kept, support).frequent()
+    return checkpoint(found.select(
+        F.substring(F.col("itemset")[0], 1, _GROUP_DIGITS).cast("bigint").alias(group),
+        F.transform("itemset", lambda x: F.substr(x, F.lit(_GROUP_DIGITS + 1))).alias("itemset"),
+        F.size("itemset").cast("bigint").alias("size"), "support",
+    ))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import format_itemset, itemset_text
-from basketry.session import write_text_file
+from basketry.session import checkpoint, write_text_files
 
 
 def _size_lines(itemsets: DataFrame) -> DataFrame:
@@ -77,37 +77,36 @@ def report_lines(candidates: DataFrame, frequent: DataFrame) -> DataFrame:
 
 
 def write_report_file(candidates: DataFrame, frequent: DataFrame, path: str) -> None:
-    """Write the report as one text file at ``path``, replacing an earlier file there.
+    """Write the report as one text file at ``path``, replacing an earlier file there."""
+    number = F.lit(0).alias("report")
+    write_report_files(candidates.select(number, "size", "itemset"), frequent.select(number, "size", "itemset"), {0: path})
 
-    The itemsets are sorted and written in parallel, by ranges of their order.  One row is written per itemset, led by the text between it and the one
-    before, so no line is ever held whole.  Spark ends each row with a
-    separator; the closing bracket that ends every itemset serves as that,
-    which leaves nothing after the last one.
+
+def write_report_files(candidates: DataFrame, frequent: DataFrame, paths: dict[int, str]) -> None:
+    """Write many reports, each as one text file: ``paths`` gives the file of each number in the ``report`` column.
+
+    The itemsets of all reports are sorted and written in parallel, by ranges of their order.  One row is written
+    per itemset, led by the text between it and the one before, so no line is ever held whole.  Spark ends each
+    row with a separator; the closing bracket that ends every itemset serves as that, which leaves nothing after
+    the last one.
     """
-    spark = candidates.sparkSession
-    rows = candidates.select(F.lit(0).alias("section"), "size", "itemset").unionByName(
-        frequent.select(F.lit(1).alias("section"), "size", "itemset")
+    rows = candidates.select("report", F.lit(0).alias("section"), "size", "itemset").unionByName(
+        frequent.select("report", F.lit(1).alias("section"), "size", "itemset")
     )
-    firsts = rows.groupBy("section", "size").agg(F.min("itemset").alias("itemset"))
-    smallest = {r["section"]: r["size"] for r in firsts.groupBy("section").agg(F.min("size").alias("size")).collect()}
-    if 1 in smallest:
-        opening = F.when(
-            F.col("size") > F.when(F.col("section") == 0, smallest[0]).otherwise(smallest[1]), F.lit("\n\n")
-        ).when(F.col("section") == 0, F.lit("Candidates:\n")).otherwise(F.lit("\n\nFrequent Itemsets:\n"))
-        led = rows.join(
-            F.broadcast(firsts.select("section", "size", "itemset", opening.alias("lead"))),
-            ["section", "size", "itemset"], "left",
-        )
-        text = F.concat(F.coalesce("lead", F.lit(",")), F.regexp_replace(format_itemset("itemset"), r"\)$", ""))
-        order = ["section", "size", "itemset"]
-        ordered, separator = led.repartitionByRange(*order).sortWithinPartitions(*order).select(text), ")"
-    else:
-        lines = report_lines(candidates, frequent)
-        # The text ends with a newline here: the empty line after it is not written.
-        last = lines.agg(F.max("line_no")).first()[0]
-        kept = lines.where(F.col("line_no") < last)
-        ordered, separator = kept.repartition(1).sortWithinPartitions("line_no").select("line"), "\n"
-    write_text_file(spark, ordered, path, separator)
+    firsts = checkpoint(rows.groupBy("report", "section", "size").agg(F.min("itemset").alias("itemset")))
+    smallest = firsts.groupBy("report", "section").agg(F.min("size").alias("smallest"))
+    opening = F.when(F.col("size") > F.col("smallest"), F.lit("\n\n")).when(
+        F.col("section") == 0, F.lit("Candidates:\n")).otherwise(F.lit("\n\nFrequent Itemsets:\n"))
+    leads = firsts.join(smallest, ["report", "section"]).select("report", "section", "size", "itemset", opening.alias("lead"))
+    order = ["report", "section", "size", "itemset"]
+    text = F.concat(F.coalesce("lead", F.lit(",")), F.regexp_replace(format_itemset("itemset"), r"\)$", "")).alias("text")
+    ordered = rows.join(F.broadcast(leads), order, "left").repartitionByRange(*order).sortWithinPartitions(*order)
+    # Without frequent sets the text ends with their heading.
+    sections = {(r["report"], r["section"]) for r in smallest.collect()}
+    endings = {
+        n: ("\n\n" if (n, 0) in sections else "Candidates:\n") + "Frequent Itemsets:\n" for n in paths if (n, 1) not in sections
+    }
+    write_text_files(candidates.sparkSession, ordered.select("report", text), "report", paths, ")", endings)
 
 
 def read_frequent_itemsets(spark: SparkSession, path: str) -> DataFrame:

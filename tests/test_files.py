@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from basketry.plans.files import mine_pair_file, mine_retail_file
+from basketry.plans.files import mine_pair_file, mine_pair_files, mine_retail_file
 from basketry.plans.common import choose_support
 from basketry.sources.till import quarantine_till_lines, read_till_lines
 
@@ -55,6 +55,35 @@ def test_retail_file(spark):
     assert _rows(mine_retail_file(spark, path, out, threshold=4, support=1, chunks=1)) == []
 
 
+def _jobs(spark, run):
+    """The result of ``run`` and how many Spark jobs it took."""
+    group = tempfile.mktemp(prefix="jobs-")
+    spark.sparkContext.setJobGroup(group, "counted")
+    result = run()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    return result, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def test_many_pair_files_take_as_many_jobs_as_one(spark):
+    # Made-up files: one with another header and other baskets, one empty, one with a name that needs quoting.
+    folder = tempfile.mkdtemp(prefix="own files %-")
+    texts = {"a.csv": PAIRS, "b c.csv": "x,y\n1,a\n1,b\n2,b\n2,a\n2,c\nx,y\n", "empty.csv": "", "%20.csv": PAIRS.replace("u1", "u9")}
+    for name, text in texts.items():
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    reports = {(os.path.join(folder, n), c): os.path.join(folder, f"{n}-{c}.txt") for n in texts for c in (1, 2)}
+    one = dict(list(reports.items())[:1])
+    _, jobs_of_one = _jobs(spark, lambda: _rows(mine_pair_files(spark, one, support=2)))
+    got, jobs = _jobs(spark, lambda: _rows(mine_pair_files(spark, reports, support=2)))
+    assert jobs <= jobs_of_one + 2
+    written = {k: open(out, newline="").read() for k, out in reports.items()}
+    expected = []
+    for (path, case), out in reports.items():
+        expected += [(path, case, *r) for r in _rows(mine_pair_file(spark, path, out, case, support=2))]
+    assert got == sorted(expected) and len({r[0] for r in got}) == 3
+    assert written == {k: open(out, newline="").read() for k, out in reports.items()}
+
+
 def test_bad_parameters(spark):
     with pytest.raises(ValueError):
         mine_pair_file(spark, "unused", "unused", 3)
