@@ -8,7 +8,7 @@ rerun replaces the report.
 candidates only, and defaults to one chunk: the support of a small file, shared
 out over several, would make nearly every subset of a basket a candidate.
 
-``mine_pair_files`` takes many files.  Each is still mined alone, but all are read, mined
+``mine_pair_files`` and ``mine_retail_files`` take many files.  Each is still mined alone, but all are read, mined
 and reported in the same few Spark jobs, so a thousand small files don't take a thousand times as long as one.
 """
 
@@ -116,3 +116,16 @@ def mine_retail_file(
     """
     check_support(support)
     return _mine(_retail_baskets(spark, [path], threshold), support, chunks, output)
+
+
+def mine_retail_files(
+    spark: SparkSession, reports: dict[str, str], threshold: int = DEFAULT_THRESHOLD, support: int = MIN_SUPPORT
+) -> DataFrame:
+    """Frequent product sets of many raw retail files, each mined alone; ``reports`` gives the output of each path.
+
+    Returns path and the columns of :func:`mine_retail_file`.
+    """
+    check_support(support)
+    found = _mine_each(_retail_baskets(spark, list(reports), threshold), support, list(reports.values()))
+    names = spark.createDataFrame(list(enumerate(reports)), "report bigint, path string")
+    return found.join(F.broadcast(names), "report").select("path", "itemset", "size", "support", "n_baskets")

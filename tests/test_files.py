@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from basketry.plans.files import mine_pair_file, mine_pair_files, mine_retail_file
+from basketry.plans.files import mine_pair_file, mine_pair_files, mine_retail_file, mine_retail_files
 from basketry.plans.common import choose_support
 from basketry.sources.till import quarantine_till_lines, read_till_lines
 
@@ -84,6 +84,18 @@ def test_many_pair_files_take_as_many_jobs_as_one(spark):
     assert written == {k: open(out, newline="").read() for k, out in reports.items()}
 
 
+def test_many_retail_files_are_mined_alone(spark):
+    # Made-up retail lines: the two files share a customer and a day, but not their baskets.
+    line = '"7/5/2026","0001","A","B","C","{}"\n'
+    paths = [_file("DAY,WHO,A,B,C,WHAT\n" + "".join(map(line.format, items))) for items in ("1234", "3456", "78")]
+    reports = {path: path + ".txt" for path in paths}
+    got = _rows(mine_retail_files(spark, reports, threshold=3, support=1))
+    written = [open(out, newline="").read() for out in reports.values()]
+    expected = [(p, *r) for p, out in reports.items() for r in _rows(mine_retail_file(spark, p, out, threshold=3, support=1))]
+    assert got == sorted(expected) and len(got) == 30
+    assert written == [open(out, newline="").read() for out in reports.values()]
+
+
 def test_bad_parameters(spark):
     with pytest.raises(ValueError):
         mine_pair_file(spark, "unused", "unused", 3)
