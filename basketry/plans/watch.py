@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.functions.columns import itemset_text, key_month, sorted_distinct
+from basketry.functions.columns import itemset_text, sorted_distinct
 from basketry.operators import itemsets as iops
 from basketry.plans import common
 from basketry.session import checkpoint, read_table
@@ -89,9 +89,7 @@ def watch_set_support(spark: SparkSession, sf_dir: str) -> DataFrame:
 def watch_set_monthly_support(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Support of each product watch set in every month that has qualifying baskets (0 included)."""
     sets = checkpoint(watch_itemsets(spark, sf_dir).where(F.col("domain") == "product"))
-    baskets = checkpoint(
-        common.daily_baskets(spark, sf_dir).withColumn("month", key_month("basket_id")).where(F.col("month").isNotNull())
-    )
+    baskets = checkpoint(common.monthly_baskets(spark, sf_dir))
     months = sorted(r["month"] for r in baskets.select("month").distinct().collect())
     counts = (
         iops.match_itemsets(baskets, sets.select("set_id", "itemset"))
