@@ -6,9 +6,10 @@ with the vectors of all candidates.  It knows the most frequent words, the end a
 which other word it is costs its smoothed share among those.  So every text has a probability.
 
 1. Word counts over all training texts, summed before and after the shuffle.
-2. Counts of token triples, from which several tasks draw examples.  Their parameters are averaged
-   after each round.  Noise-contrastive estimation needs no sum over the vocabulary in training.
-   The number of examples grows with the training tokens, the vocabulary with their fourth root (a
+2. Counts of token triples, which several tasks go through in random order.  Every triple of the
+   corpus is an example, weighted by its count; small corpora are gone through several times.  The
+   tasks' parameters are averaged after each round.  Noise-contrastive estimation needs no sum over
+   the vocabulary in training.  The vocabulary grows with the fourth root of the training tokens (a
    corpus 16 times as large has twice the words in the model), and the tasks with their square root.
 3. Scoring multiplies all distinct contexts of a batch with all vectors and normalises the result.
 
@@ -32,7 +33,8 @@ from basketry.session import checkpoint, read_table
 VOCABULARY = 10  # tokens in the model for each unit of the fourth root of the training tokens
 DIMENSIONS = 24
 MAX_FREQUENT = 500_000
-EXAMPLES_PER_TOKEN, MIN_EXAMPLES = 0.25, 1 << 24
+MIN_EXAMPLES = 1 << 24
+MAX_WEIGHT = 16  # a triple that occurs more often is several examples
 ROUNDS, BATCH = 4, 4096
 NOISE, NOISE_RATIO = 128, 10
 _TEXTS = 500
@@ -49,6 +51,22 @@ def training_tasks(tokens: int) -> int:
     return 8 + int(tokens**0.5) // 2000
 
 
+def examples(counts: np.ndarray, turn: int, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of one round: places in ``counts`` and weights, which average 1.
+
+    All rounds together go through everything equally often, at least once and until ``least`` examples are reached.
+    """
+    copies = -(-counts // MAX_WEIGHT)
+    places, weights = np.repeat(np.arange(len(counts), dtype=np.int32), copies), counts / copies * copies.sum() / counts.sum()
+    n = len(places)
+    passes = max(1, int(-(-least // n)))
+    start, end = n * passes * turn // ROUNDS, n * passes * (turn + 1) // ROUNDS
+    for one in range(start // n, -(-end // n)):
+        order = np.random.default_rng(one).permutation(places)[max(0, start - one * n) : end - one * n]
+        for at in range(0, len(order), BATCH):
+            yield order[at : at + BATCH], weights[order[at : at + BATCH]]
+
+
 @dataclass
 class WordCounts:
     """Counts of the frequent words, by rising hash, and totals over all training texts."""
@@ -121,14 +139,14 @@ class LogBilinearModel:
             found[order[a:b]] = table[which[order[a:b]] - k * rows, ids[order[a:b]]]
         return np.add.reduceat(found, starts[:-1]) / np.log(10)
 
-    def train(self, triples: np.ndarray, counts: np.ndarray, shares: np.ndarray, seed: int, steps: int, rate: float = 0.1) -> None:
-        """Steps of noise-contrastive estimation on examples drawn by their counts."""
-        rng, size = np.random.default_rng(seed), len(shares)
-        drawn, noise_drawn = np.cumsum(counts), np.cumsum(shares)
+    def train(self, triples: np.ndarray, counts: np.ndarray, shares: np.ndarray, turn: int, least: float, rate: float = 0.1) -> None:
+        """One round of noise-contrastive estimation on the triples, weighted by their counts."""
+        rng, size = np.random.default_rng(turn), len(shares)
+        noise_drawn = np.cumsum(shares)
         past = [np.full_like(p, 1e-6) for p in self.parameters()]
         log_noise = np.log(NOISE_RATIO * shares)
-        for _ in range(steps):
-            code = triples[np.searchsorted(drawn, rng.random(BATCH) * drawn[-1], "right")]
+        for places, weights in examples(counts, turn, least):
+            code, weights = triples[places], weights / BATCH
             earlier, before, token = code // size**2, code // size % size, code % size
             noise = np.minimum(np.searchsorted(noise_drawn, rng.random(NOISE) * noise_drawn[-1], "right"), size - 1)
             one, two = self.context[before], self.context[earlier]
@@ -136,8 +154,8 @@ class LogBilinearModel:
             true = (summed * self.output[token]).sum(1) + self.bias[token] - log_noise[token]
             false = summed @ self.output[noise].T + self.bias[noise] - log_noise[noise]
             # How far each example is from being told apart from noise, and each noise token from the reverse.
-            up = 1 / (1 + np.exp(np.clip(true, -30, 30))) / BATCH
-            down = -NOISE_RATIO / NOISE / (1 + np.exp(-np.clip(false, -30, 30))) / BATCH
+            up = weights / (1 + np.exp(np.clip(true, -30, 30)))
+            down = -NOISE_RATIO / NOISE / (1 + np.exp(-np.clip(false, -30, 30))) * weights[:, None]
             towards = up[:, None] * self.output[token] + down @ self.output[noise]
             moves = [np.zeros_like(p) for p in past]
             np.add.at(moves[0], before, towards * self.places[0])
@@ -193,16 +211,14 @@ def train_model(texts: DataFrame, words: WordCounts) -> LogBilinearModel:
 
     triples = texts.select("text").mapInArrow(count, "triple bigint, c bigint").groupBy("triple").agg(F.sum("c").alias("c"))
     triples = checkpoint(triples.repartition(training_tasks(words_total), "triple"))
-    steps_a_round = max(MIN_EXAMPLES, EXAMPLES_PER_TOKEN * words_total) / BATCH / ROUNDS
     for turn in range(ROUNDS):
 
         def train(batches: Iterator[pa.RecordBatch], model=model, turn=turn) -> Iterator[pa.RecordBatch]:
             if parts := list(batches):
                 table = pa.Table.from_batches(parts)
                 seen = table["c"].to_numpy()
-                # The steps of a round are shared out by tokens, however the triples are dealt.
                 share = seen.sum() / words_total
-                model.train(table["triple"].to_numpy(), seen, shares, turn, max(1, round(steps_a_round * share)))
+                model.train(table["triple"].to_numpy(), seen, shares, turn, MIN_EXAMPLES * share)
                 values = np.concatenate([p.ravel() for p in model.parameters()]) * share
                 yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], ["place", "value"])
 

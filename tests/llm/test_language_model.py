@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from basketry.llm import language_model
@@ -45,3 +46,13 @@ def test_model_grows_with_the_corpus():
     steps = [b - a for a, b in zip(sizes[:-1], sizes[1:], strict=True)]
     assert all(b == pytest.approx(2 * a, abs=1) for a, b in zip(steps[:-1], steps[1:], strict=True))
     assert language_model.training_tasks(10**12) > 50 * language_model.training_tasks(10**6)
+
+
+@pytest.mark.parametrize("least", [0, 10**6])
+def test_training_uses_every_triple_by_its_count(least):
+    counts = np.random.default_rng(1).zipf(1.5, 20_000).clip(max=10**5)
+    used = np.zeros(len(counts))
+    for turn in range(language_model.ROUNDS):
+        for places, weights in language_model.examples(counts, turn, least):
+            np.add.at(used, places, weights)
+    assert used / used.sum() == pytest.approx(counts / counts.sum()) and used.sum() >= least
