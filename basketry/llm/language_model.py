@@ -58,6 +58,8 @@ def examples(counts: np.ndarray, turn: int, least: float) -> Iterator[tuple[np.n
     """
     copies = -(-counts // MAX_WEIGHT)
     places, weights = np.repeat(np.arange(len(counts), dtype=np.int32), copies), counts / copies * copies.sum() / counts.sum()
+    # A few examples are repeated before they are dealt into batches, which would be nearly empty otherwise.
+    places = np.tile(places, max(1, int(min(-(-least // len(places)), -(-16 * BATCH // len(places))))))
     n = len(places)
     passes = max(1, int(-(-least // n)))
     start, end = n * passes * turn // ROUNDS, n * passes * (turn + 1) // ROUNDS
