@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import itemset_text
 from basketry.session import checkpoint
 
+# Itemsets are copied to every task that holds baskets only below this many estimated bytes.
+MATCH_BROADCAST_BYTES = 64 * 1024 * 1024
+BYTES_PER_ITEM = 48
+
 
 def extend_itemsets(itemsets: DataFrame, group: list | None = None) -> DataFrame:
     """(k+1)-itemsets from pairs of k-itemsets sharing their first k-1 items.
@@ -80,11 +84,17 @@ def match_itemsets(
 ) -> DataFrame:
     """Containment join: one row per (itemset, basket) with every item of the set in the basket.
 
-    Basket items meet the items of the sets by an equi-join, and a match is complete when
-    all items of the set were met.  Neither baskets nor sets travel as arrays, and partial
-    counts are summed where the basket lies, so only started matches are shuffled.
+    Sets below MATCH_BROADCAST_BYTES go to the baskets: a set is tried on the baskets that hold its first item,
+    where they lie, so only complete matches leave a task.  More sets than that meet the items of the baskets by
+    an equi-join, and a match is complete when all items of the set were met.
     """
     group = list(group or [])
+    n_items = itemsets.agg(F.sum(F.size("itemset").cast("bigint") + 1)).first()[0] or 0
+    if n_items * BYTES_PER_ITEM <= MATCH_BROADCAST_BYTES:
+        sets = itemsets.select(*group, set_key, F.col("itemset").alias("_set"), F.get("itemset", F.lit(0)).alias("_item"))
+        held = baskets.select(*group, basket_key, F.col("items").alias("_held"), F.explode("items").alias("_item"))
+        tried = held.join(F.broadcast(sets), group + ["_item"])
+        return tried.where(F.size(F.array_except("_set", "_held")) == 0).select(*group, set_key, basket_key)
     wanted = itemsets.select(*group, set_key, F.size("itemset").alias("_size"), F.explode("itemset").alias("_item"))
     held = baskets.select(*group, basket_key, F.explode("items").alias("_item"))
     met = held.join(wanted, group + ["_item"]).groupBy(*group, set_key, basket_key, "_size").agg(F.count(F.lit(1)).alias("_met"))
