@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import itemset_text, sorted_distinct
 from basketry.operators import itemsets as iops
 from basketry.plans import common
-from basketry.session import checkpoint, read_table
+from basketry.session import checkpoint, read_table, stored
 
 
 def watch_itemsets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -48,9 +48,9 @@ def _domain_baskets(spark, sf_dir) -> dict:
     }
 
 
-def _matches(spark, sf_dir, sets: DataFrame) -> DataFrame:
+def _matches(domain_baskets: dict, sets: DataFrame) -> DataFrame:
     parts = []
-    for domain, baskets in _domain_baskets(spark, sf_dir).items():
+    for domain, baskets in domain_baskets.items():
         parts.append(
             iops.match_itemsets(baskets, sets.where(F.col("domain") == domain).select("set_id", "itemset"))
             .withColumn("domain", F.lit(domain))
@@ -61,16 +61,18 @@ def _matches(spark, sf_dir, sets: DataFrame) -> DataFrame:
 def match_watch_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every (set_id, basket_id) where the basket holds all of the set's items."""
     sets = checkpoint(watch_itemsets(spark, sf_dir))
-    return _matches(spark, sf_dir, sets).select("set_id", "basket_id")
+    return _matches(_domain_baskets(spark, sf_dir), sets).select("set_id", "basket_id")
 
 
 def watch_set_support(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Baskets holding each watch set (0 when none) and their share of the domain's baskets."""
     sets = checkpoint(watch_itemsets(spark, sf_dir))
-    counts = _matches(spark, sf_dir, sets).groupBy("set_id").agg(F.count(F.lit(1)).alias("support"))
+    # Baskets are matched and counted, but built once.
+    domain_baskets = {d: stored(b.select("basket_id", "items")) for d, b in _domain_baskets(spark, sf_dir).items()}
+    counts = _matches(domain_baskets, sets).groupBy("set_id").agg(F.count(F.lit(1)).alias("support"))
     totals = [
         baskets.agg(F.count(F.lit(1)).alias("n_baskets")).withColumn("domain", F.lit(domain))
-        for domain, baskets in _domain_baskets(spark, sf_dir).items()
+        for domain, baskets in domain_baskets.items()
     ]
     total = totals[0].unionByName(totals[1])
     return (
