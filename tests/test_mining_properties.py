@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from basketry.operators import mining
 from basketry.operators.mining import apriori_mine, son_mine
 
 ITEMS = ["1", "10", "100", "2", "9", "98", "a", "B", "b "]
@@ -48,3 +49,15 @@ def test_row_order_and_partitioning_change_nothing(spark):
     shuffled = df.repartition(7).orderBy(F.rand(3))
     b = sorted(map(tuple, apriori_mine(shuffled, 3).frequent().select(F.array_join("itemset", ","), "support").collect()))
     assert a == b
+
+
+def test_prefix_trees_find_the_same_sets(spark, monkeypatch):
+    baskets = {f"b{i}": [x for j, x in enumerate(("100", "98", "a", "b", "c")) if (i * 7 + j * i) % 5 < 3] for i in range(40)}
+    rows = spark.createDataFrame([b for b in baskets.items() if b[1]], "basket_id string, items array<string>")
+    counts = Counter(s for held in baskets.values() for k in range(1, 6) for s in itertools.combinations(held, k))
+    for depth in (mining.MAX_TREE_DEPTH, 1):
+        monkeypatch.setattr(mining, "MAX_TREE_DEPTH", depth)
+        for support in (1, 9, 41):
+            found = {(tuple(r.itemset), r.size, r.support) for r in mining.frequent_itemsets(rows, support).collect()}
+            assert found == {(s, len(s), n) for s, n in counts.items() if n >= support}
+    assert mining.frequent_itemsets(rows.limit(0), 1).count() == 0
