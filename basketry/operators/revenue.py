@@ -12,8 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketry.operators.mining import OCCURRENCES_PER_BASKET, MiningBudgetExceeded
-from basketry.session import checkpoint
+from basketry.operators.mining import DEFAULT_BROADCAST_BYTES, OCCURRENCES_PER_BASKET, MiningBudgetExceeded, broadcast_if_small
+from basketry.session import checkpoint, stored
 
 
 def _earned(entries: str) -> Column:
@@ -35,9 +35,9 @@ def mine_revenue(amounts: DataFrame, support: int, revenue: int, row_budget: int
     ``row_budget`` occurrences of sets raises MiningBudgetExceeded.
     """
     # Without the items of the first pass baskets earn less, which rules out more of them.
-    kept = checkpoint(_promising(checkpoint(_promising(amounts, support, revenue)), support, revenue))
+    kept = stored(_promising(stored(_promising(amounts, support, revenue)), support, revenue))
     baskets = kept.groupBy("basket_id").agg(F.sort_array(F.collect_list(F.struct("item", "amount"))).alias("rest"))
-    rows = checkpoint(baskets.select(F.array().cast("array<string>").alias("itemset"), F.lit(0).cast("bigint").alias("revenue"), "rest"))
+    rows = stored(baskets.select(F.array().cast("array<string>").alias("itemset"), F.lit(0).cast("bigint").alias("revenue"), "rest"))
     row_budget = row_budget or OCCURRENCES_PER_BASKET * max(rows.count(), 1000)
     found = []
     while True:
@@ -57,7 +57,9 @@ def mine_revenue(amounts: DataFrame, support: int, revenue: int, row_budget: int
             .where((F.col("support") >= support) & (F.col("reach") >= revenue))
         )
         found.append(level.where(F.col("revenue") >= revenue))
-        rows = checkpoint(longer.where(F.size("rest") > 0).join(level.select("itemset"), "itemset", "left_semi"))
+        # Few sets go to their occurrences, so these aren't moved.
+        keep = broadcast_if_small(level.select("itemset"), level.count(), len(found), DEFAULT_BROADCAST_BYTES)
+        rows = stored(longer.where(F.size("rest") > 0).join(keep, "itemset", "left_semi"))
     if not found:
         return amounts.sparkSession.createDataFrame([], "itemset array<string>, size bigint, support bigint, revenue bigint")
     return reduce(DataFrame.unionAll, found).select("itemset", F.size("itemset").cast("bigint").alias("size"), "support", "revenue")

@@ -7,6 +7,7 @@ from collections import defaultdict
 
 import pytest
 
+from basketry.operators import revenue as revenue_operator
 from basketry.operators.mining import MiningBudgetExceeded
 from basketry.operators.revenue import mine_revenue
 from basketry.plans.revenue import high_revenue_product_sets
@@ -44,3 +45,11 @@ def test_reloads_and_amounts(spark, tmp_path):
     table.write.parquet(f"{tmp_path}/till_lines.parquet")
     found = {tuple(r) for r in high_revenue_product_sets(spark, str(tmp_path)).collect()}
     assert found == {("7", 1, 25, 255), ("8", 1, 25, 250), ("7,8", 2, 25, 505)}
+
+
+def test_occurrences_are_stored_compressed(spark, monkeypatch):
+    rows = spark.createDataFrame([(f"b{i}", x, 5) for i in range(9) for x in "abc"], "basket_id string, item string, amount long")
+    kept, checkpoint = [], revenue_operator.checkpoint
+    monkeypatch.setattr(revenue_operator, "checkpoint", lambda df: kept.append(df.columns) or checkpoint(df))
+    assert mine_revenue(rows, 3, 1).count() == 7
+    assert kept and not any("rest" in columns for columns in kept)
