@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import Vectors, VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import strip_leading_zeros
 from basketry.plans import common
-from basketry.session import checkpoint
+from basketry.session import checkpoint, stored
 from basketry.sources import till as till_src
 
 SEGMENTS = 8
 #: Share of the customers that may be nearer to another segment's centre when the search ends.
 MAX_MISPLACED = 0.005
-PLACES = 256
+#: Squared distances that differ by less are equal but for rounding.
+_ROUNDING = 1e-12
 
 
 def customer_profiles(lines: DataFrame) -> DataFrame:
@@ -28,69 +33,109 @@ def customer_profiles(lines: DataFrame) -> DataFrame:
     return counts.join(totals, "customer_id").select("customer_id", "subclass", (F.col("n") / F.col("n_items")).alias("share"), "n_items")
 
 
-def _distances(profiles: DataFrame, members: DataFrame) -> DataFrame:
-    """The distance of each customer to the centre of each segment: customer_id, own, segment, distance.
+def _squared_distances(batch: pa.RecordBatch, centres: np.ndarray) -> np.ndarray:
+    """The squared distance of each customer's profile to each centre, from norms and products: only the places of its own subclasses count."""
+    places, shares = batch.column("places"), batch.column("shares")
+    starts = places.offsets.to_numpy()[:-1] - places.offsets[0].as_py()
+    at, share = places.flatten().to_numpy(), shares.flatten().to_numpy()
+    products = np.add.reduceat(centres.T[at] * share[:, None], starts)
+    return np.maximum(np.add.reduceat(share**2, starts)[:, None] + (centres**2).sum(1) - 2 * products, 0)
+
 
-    A centre is the mean profile of its customers.  Squared distances come from norms and products, so only the
-    subclasses that a customer buys are joined with the centres; there are at most as many rows of centres as
-    segments times subclasses.
+def _totals(customers: DataFrame, centres: np.ndarray, before: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, int]:
+    """Where customers go to the nearest of ``centres``: the summed profiles and the number of customers of each, and how many customers move.
+
+    A customer moves if the centre that it has by the places of ``before`` is farther than the nearest one.
+    Each task adds up its own customers, so no customer is shuffled.
     """
-    sizes = members.groupBy("segment").agg(F.count(F.lit(1)).alias("size"))
-    sums = profiles.join(members, "customer_id").groupBy("segment", "subclass").agg(F.sum("share").alias("total"))
-    centres = sums.join(F.broadcast(sizes), "segment").select("segment", "subclass", (F.col("total") / F.col("size")).alias("value"))
-    centres = checkpoint(centres)
-    norms = centres.groupBy("segment").agg(F.sum(F.col("value") ** 2).alias("centre_norm"))
-    own = profiles.groupBy("customer_id").agg(F.sum(F.col("share") ** 2).alias("norm")).join(members, "customer_id")
-    products = profiles.join(centres, "subclass").groupBy("customer_id", "segment").agg(F.sum(F.col("share") * F.col("value")).alias("product"))
-    # A segment that shares no subclass with a customer has no product; it is as far as both norms say.
-    every = own.withColumnRenamed("segment", "own").withColumn("segment", F.explode(F.lit([r[0] for r in sizes.select("segment").collect()])))
-    squared = F.col("norm") + F.col("centre_norm") - 2 * F.coalesce("product", F.lit(0.0))
-    return every.join(F.broadcast(norms), "segment").join(products, ["customer_id", "segment"], "left").select(
-        "customer_id", "own", "segment", F.sqrt(F.greatest(squared, F.lit(0.0))).alias("distance"))
+    k, n_places = centres.shape
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Two columns follow the places: customers, and those that move.
+        totals = np.zeros((k, n_places + 2))
+        for batch in batches:
+            if batch.num_rows:
+                squared = _squared_distances(batch, centres)
+                nearest, rows = squared.argmin(1), np.arange(batch.num_rows)
+                places = batch.column("places")
+                cell = np.repeat(nearest, np.diff(places.offsets.to_numpy())) * (n_places + 2) + places.flatten().to_numpy()
+                totals += np.bincount(cell, batch.column("shares").flatten().to_numpy(), totals.size).reshape(totals.shape)
+                totals[:, -2] += np.bincount(nearest, minlength=k)
+                if before is not None:
+                    own = _squared_distances(batch, before).argmin(1)
+                    totals[:, -1] += np.bincount(nearest[squared[rows, own] > squared[rows, nearest] + _ROUNDING], minlength=k)
+        segment, column = np.nonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(segment), pa.array(column), pa.array(totals[segment, column])], ["segment", "column", "total"])
+
+    parts = customers.select("places", "shares").mapInArrow(add, "segment long, column long, total double")
+    found = parts.groupBy("segment", "column").agg(F.sum("total").alias("total")).toPandas()
+    totals = np.zeros((k, n_places + 2))
+    totals[found["segment"], found["column"]] = found["total"]
+    return totals[:, :-2], totals[:, -2], int(totals[:, -1].sum())
+
+
+def _placed(customers: DataFrame, before: np.ndarray, centres: np.ndarray) -> DataFrame:
+    """Customers with the nearest centre of ``before`` as their segment: customer_id, segment, distance to its place in ``centres``."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                segment = _squared_distances(batch, before).argmin(1)
+                distance = np.sqrt(_squared_distances(batch, centres)[np.arange(batch.num_rows), segment])
+                yield pa.RecordBatch.from_arrays([batch.column("customer_id"), pa.array(segment), pa.array(distance)], ["customer_id", "segment", "distance"])
+
+    return customers.mapInArrow(place, "customer_id string, segment long, distance double")
+
+
+def _farthest(customers: DataFrame, centres: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` different profiles that are farthest from their nearest centre."""
+    far = _placed(customers, centres, centres).join(customers, "customer_id").groupBy("places", "shares").agg(F.max("distance").alias("distance"))
+    found = np.zeros((n, centres.shape[1]))
+    for profile, r in zip(found, far.orderBy(F.desc("distance"), "places", "shares").limit(n).collect(), strict=True):
+        profile[r.places] = r.shares
+    return found
 
 
 def segment_customers(profiles: DataFrame, k: int = SEGMENTS, seed: int = 1) -> DataFrame:
     """Customers in ``k`` segments by their profiles: customer_id, segment, distance to the segment's centre.
 
     With no more than ``k`` different profiles each is a segment of its own.  Otherwise k-means gives the first
-    segments, and customers move to the nearest centre until at most MAX_MISPLACED of them would move.  A segment
-    that is left empty gets the customers whose profile is farthest from its centre.
+    centres, and customers move to the nearest mean profile until at most MAX_MISPLACED of them would move.  A
+    segment that is left empty starts anew at the profile that is farthest from all centres.
+
+    Only the centres, one number for each segment and subclass, pass through the driver.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    profiles = checkpoint(profiles)
-    whole = checkpoint(profiles.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("subclass", "share"))).alias("profile")))
-    different = whole.select("profile").distinct().limit(k + 1).collect()
+    spark = profiles.sparkSession
+    subclasses = checkpoint(profiles.select("subclass").distinct())
+    numbers = checkpoint(spark.createDataFrame(subclasses.rdd.map(lambda r: r[0]).zipWithIndex(), "name string, place int"))
+    n_places = numbers.count()
+    numbered = profiles.join(F.broadcast(numbers), F.col("subclass").eqNullSafe(F.col("name")))
+    profile = F.sort_array(F.collect_list(F.struct("place", "share"))).alias("profile")
+    customers = stored(numbered.groupBy("customer_id").agg(profile).select(
+        "customer_id", F.col("profile.place").alias("places"), F.col("profile.share").alias("shares")))
+    different = customers.select("places", "shares").distinct().limit(k + 1).collect()
     if len(different) <= k:
-        numbers = whole.sparkSession.createDataFrame([(i, r.profile) for i, r in enumerate(different)], f"segment long, profile {whole.schema['profile'].dataType.simpleString()}")
-        return whole.join(F.broadcast(numbers), "profile").select("customer_id", "segment", F.lit(0.0).alias("distance"))
-
-    # The start needs vectors of a fixed length however many subclasses there are, so these share PLACES places.
-    place = F.pmod(F.xxhash64("subclass"), F.lit(PLACES)).alias("place")
-    shares = profiles.groupBy("customer_id", place).agg(F.sum("share").alias("share")).groupBy("customer_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("place", "share"))).alias("shares"))
-    vector = F.transform(F.sequence(F.lit(0), F.lit(PLACES - 1)), lambda i: F.coalesce(F.try_element_at("shares", i.cast("bigint")), F.lit(0.0)))
-    features = checkpoint(shares.select("customer_id", array_to_vector(vector).alias("features")))
-    model = KMeans(k=k, seed=seed, maxIter=50).fit(features)
-    members = checkpoint(model.transform(features).select("customer_id", F.col("prediction").cast("bigint").alias("segment")))
-    n = members.count()
+        kinds = spark.createDataFrame([(i, *r) for i, r in enumerate(different)], "segment long, places array<int>, shares array<double>")
+        return customers.join(F.broadcast(kinds), ["places", "shares"]).select("customer_id", "segment", F.lit(0.0).alias("distance"))
+
+    vector = F.udf(lambda places, shares: Vectors.sparse(n_places, places, shares), VectorUDT())
+    model = KMeans(k=k, seed=seed, maxIter=50).fit(customers.select(vector("places", "shares").alias("features")))
+    before = np.array(model.clusterCenters())
+    sums, sizes, _ = _totals(customers, before)
+    n = sizes.sum()
     while True:
-        distances = checkpoint(_distances(profiles, members))
-        mine = distances.where("segment = own").select("customer_id", "segment", "distance")
-        used = {r[0] for r in members.select("segment").distinct().collect()}
-        if empty := sorted(set(range(k)) - used):
-            far = mine.join(whole, "customer_id").groupBy("profile").agg(F.max("distance").alias("distance"))
-            far = far.orderBy(F.desc("distance"), "profile").limit(len(empty)).withColumn("moved", F.lit(empty)[F.row_number().over(Window.orderBy(F.desc("distance"), "profile")) - 1])
-            moved = whole.join(F.broadcast(far.select("profile", "moved")), "profile").select("customer_id", F.col("moved").cast("bigint").alias("moved"))
-            members = checkpoint(members.join(moved, "customer_id", "left").select("customer_id", F.coalesce("moved", "segment").alias("segment")))
+        used = sizes > 0
+        if used.sum() < k:
+            before = np.concatenate((before[used], _farthest(customers, before[used], k - int(used.sum()))))
+            sums, sizes, _ = _totals(customers, before)
             continue
-        nearest = distances.groupBy("customer_id").agg(
-            F.min(F.struct("distance", "segment"))["segment"].alias("segment"),
-            (F.min("distance") < F.min(F.when(F.col("segment") == F.col("own"), F.col("distance"))) - 1e-9).alias("misplaced"))
-        nearest = checkpoint(nearest)
-        if nearest.where("misplaced").count() <= MAX_MISPLACED * n:
-            return mine
-        members = nearest.select("customer_id", "segment")
+        centres = sums / sizes[:, None]
+        sums, sizes, misplaced = _totals(customers, centres, before)
+        if misplaced <= MAX_MISPLACED * n:
+            return _placed(customers, before, centres)
+        before = centres
 
 
 def customer_segments(spark: SparkSession, sf_dir: str, k: int = SEGMENTS) -> DataFrame:

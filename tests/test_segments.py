@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import pytest
 
+from basketry.plans import segments
 from basketry.plans.segments import customer_profiles, segment_customers
 
 
@@ -43,3 +44,14 @@ def test_few_profiles(spark):
 def test_every_segment_has_customers(spark):
     held = {f"c{i}": {"a": 1} for i in range(50)} | {"x": {"b": 1}, "y": {"a": 1, "b": 1}, "z": {"a": 2, "b": 1}}
     assert len({r.segment for r in segment_customers(_profiles(spark, held), 3).collect()}) == 3
+
+
+def test_search_does_not_grow_with_subclasses(spark, monkeypatch):
+    """Many subclasses are told apart from the start, so few passes over the customers are left."""
+    rng = random.Random(8)
+    held = {f"c{i}": {f"s{i % 4}-{rng.randint(0, 199)}": 1 for _ in range(6)} | {f"s{i % 4}": 12} for i in range(400)}
+    passes, totals = [], segments._totals
+    monkeypatch.setattr(segments, "_totals", lambda *a: passes.append(1) or totals(*a))
+    found = segment_customers(_profiles(spark, held), 4).collect()
+    assert len({(r.segment, int(r.customer_id[1:]) % 4) for r in found}) == 4
+    assert len(passes) <= 4
