@@ -32,6 +32,9 @@ RECALL = 0.999
 ROWS_PER_BAND = 5
 _TEXTS = 500
 _BLOCK = 500
+# Places in a bitmap of keys (16 MB), kept in parts of the size that Spark builds.
+_MARKS = 1 << 27
+_PART_BYTES = 4096
 
 
 def bands_for(threshold: float, recall: float, rows: int = ROWS_PER_BAND) -> int:
@@ -116,10 +119,26 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
+def _marked(rows: DataFrame, key: Column, keys: DataFrame, name: str) -> DataFrame:
+    """The rows with a column that is true if ``key`` is in ``keys``, a frame of one column, and for few others.
+
+    The marks are a bitmap of fixed size, so every task gets them and no row is moved.
+    """
+    bits = 8 * _PART_BYTES
+    at = keys.select(F.pmod(keys[0], F.lit(_MARKS)).alias("at"))
+    marks = at.groupBy(F.expr(f"at div {bits}").alias("part")).agg(F.bitmap_construct_agg(F.expr(f"at % {bits}")).alias("marks"))
+    names = [f"c{i}" for i in range(len(rows.columns))]
+    placed = rows.select("*", F.pmod(key, F.lit(_MARKS))).toDF(*names, "at")
+    byte = f"cast(conv(hex(substring(marks, cast(at % {bits} div 8 as int) + 1, 1)), 16, 10) as int)"
+    marked = F.expr(f"coalesce(getbit({byte}, cast(at % 8 as int)) = 1, false)")
+    return placed.join(F.broadcast(marks), F.expr(f"at div {bits} = part"), "left").select(*names, marked).toDF(*rows.columns, name)
+
+
 def _texts_of(docs: DataFrame, text_column: str, wanted: DataFrame) -> DataFrame:
     """The text of each wanted node, once: node, text."""
-    # Copies are dropped before the shuffle, so no task gets all copies of one text.
     texts = docs.select(_text_hash(text_column).alias("node"), docs[text_column].cast("string").alias("text"))
+    texts = _marked(texts, F.col("node"), wanted, "wanted").where("wanted")
+    # Copies are dropped before the shuffle, so no task gets all copies of one text.
     return texts.groupBy("node").agg(F.first("text").alias("text")).join(wanted, "node", "left_semi")
 
 
@@ -131,7 +150,10 @@ def text_classes(signed: DataFrame, docs: DataFrame, text_column: str, threshold
     first = F.min(F.struct(F.expr("node ^ bucket").alias("order"), "size")).alias("first")
     leaders = placed.groupBy("bucket").agg(F.count("*").alias("n"), first).where("n > 1")
     leaders = leaders.select("bucket", F.expr("first.order ^ bucket").alias("leader"), F.col("first.size").alias("leader_size"))
-    members = stored(placed.join(leaders, "bucket"))
+    leaders = checkpoint(leaders)
+    # Most texts are alone in most of their buckets; those rows stay where they are.
+    shared = _marked(placed, F.col("bucket"), leaders.select("bucket"), "shared").where("shared").drop("shared")
+    members = stored(shared.join(leaders, "bucket"))
     texts = stored(_texts_of(docs, text_column, members.select("node").distinct()))
 
     # Two sets can't be more similar than the smaller is large, as a share of the larger.

@@ -114,6 +114,14 @@ def test_copies_of_a_similar_text_are_links_too(spark):
     assert {r.n_links for r in near_duplicates.near_duplicate_classes(docs).collect()} == {3}
 
 
+def test_marks_hold_all_keys_and_few_others(spark):
+    rows = spark.range(-3000, 3000).select(F.xxhash64("id").alias("node"), "id", F.lit("own").alias("a.b"))
+    marked = near_duplicates._marked(rows, F.col("node"), rows.where("id % 10 = 0").select("node"), "marked")
+    assert marked.columns == ["node", "id", "a.b", "marked"] and marked.count() == 6000
+    assert marked.where("id % 10 = 0 and marked").count() == 600
+    assert marked.where("id % 10 != 0 and marked").count() < 5
+
+
 def test_personal_data_is_found_and_replaced():
     text = "Mail a.b@example.com or +1 (202) 555-0143, host 10.0.0.300, card 4111 1111 1111 1111, password=abcdefgh1"
     spans = personal_data.find_spans(text)
