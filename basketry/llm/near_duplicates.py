@@ -273,16 +273,20 @@ def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column
     """
     signed = stored(signatures(docs, id_column, text_column, THRESHOLD, RECALL))
     nodes = _components_of_texts(signed, text_classes(signed, docs, text_column, THRESHOLD)[0])
-    best = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node")).alias("best")
+    best = F.min(F.struct(F.col("first_id").isNull(), "first_id", "node"))["node"].alias("best")
     name = "node"
     while name.lower() in map(str.lower, docs.columns):
         name += "_"
-    first = nodes.groupBy("component").agg(best).select(F.col("best.node").alias(name))
+    first = checkpoint(nodes.groupBy("component").agg(best))
+    # A text that occurs once and is the first of its class stays where it is; only the others have to meet.
+    unsure = nodes.join(first, "component").where("copies > 1 or node != best").select("node")
+    marked = _marked(docs, _text_hash(text_column), unsure, name)
+    alone, others = marked.where(~F.col(name)).drop(name), marked.where(name).drop(name)
     # Ranking comes first: Spark then drops copies before the shuffle, and the join needs no other one.
-    order = Window.partitionBy(_text_hash(text_column)).orderBy(docs[id_column].isNull(), docs[id_column])
+    order = Window.partitionBy(_text_hash(text_column)).orderBy(others[id_column].isNull(), others[id_column])
     rank = f"{name}_rank"
-    kept = docs.withColumns({name: _text_hash(text_column), rank: F.row_number().over(order)}).where(F.col(rank) == 1)
-    return kept.join(first, name, "left_semi").drop(name, rank)
+    kept = others.withColumns({name: _text_hash(text_column), rank: F.row_number().over(order)}).where(F.col(rank) == 1)
+    return alone.union(kept.join(first.select(F.col("best").alias(name)), name, "left_semi").drop(name, rank))
 
 
 def document_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
